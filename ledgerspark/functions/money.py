@@ -22,4 +22,4 @@ def transfer_fee(amount: Column) -> Column:
 
 def statement_text(balance: Column) -> Column:
     """``1,234,567.5 VND``: comma groups, one or two decimals, leading minus."""
-    return F.concat(F.format_number(balance, "#,##0.0#"), F.lit(" VND"))
+    return F.concat(F.call_function("format_number", balance, F.lit("#,##0.0#")), F.lit(" VND"))
