@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions import money, timeparse
+from ledgerspark.operators import warehouse_sql as W
 
 # Lower-case keys of a captured loan image.
 LOAN_IMAGE = (
@@ -120,9 +121,7 @@ def apply_repayments(base: DataFrame, changes: DataFrame) -> DataFrame:
 
 def append_overdue_versions(base: DataFrame, changes: DataFrame) -> DataFrame:
     """New loan versions, one per base loan with an overdue change, from its new image."""
-    o = latest_per_branch(changes, BRANCH_OVERDUE).join(
-        base.select("loanID").distinct(), "loanID", "left_semi"
-    )
+    o = latest_per_branch(changes, BRANCH_OVERDUE).join(base.select("loanID"), "loanID", "left_semi")
     img = F.col("new_image")
     return o.select(
         "loanID",
@@ -224,3 +223,126 @@ def capture_inserts(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
         F.lit(None).cast("string").alias("old_data"),
         F.to_json(F.struct(*[F.col(f"r.{c}").alias(c.lower()) for c in cols]), _JSON_OPTS).alias("new_data"),
     )
+
+
+# Jobs over the landed tables of a folder.
+
+def _views(spark, root):
+    from ledgerspark.plans.views import Warehouse
+
+    return Warehouse(spark, root)
+
+
+def daily_loan_changes_job(spark, root: str) -> DataFrame:
+    return _views(spark, root).loan_changes.drop("new_image")
+
+
+def apply_status_changes_job(spark, root: str) -> DataFrame:
+    w = _views(spark, root)
+    return apply_status_changes(w.loan, w.loan_changes).select("loanID", "status")
+
+
+def apply_repayments_job(spark, root: str) -> DataFrame:
+    w = _views(spark, root)
+    return apply_repayments(w.loan, w.loan_changes).select("loanID", "bad", "paymentDate")
+
+
+def append_overdue_versions_job(spark, root: str) -> DataFrame:
+    w = _views(spark, root)
+    return append_overdue_versions(w.loan, w.loan_changes)
+
+
+def apply_loan_decisions_job(spark, root: str) -> DataFrame:
+    w = _views(spark, root)
+    return apply_loan_decisions(w.loan, w.t.loan_decisions).select("loanID", "status")
+
+
+def capture_updates_job(spark, root: str) -> DataFrame:
+    """Snapshot diff: split loans before and after the reviewers' decisions."""
+    w = _views(spark, root)
+    old = w.loan
+    new = apply_loan_decisions(old, w.t.loan_decisions).select(*old.columns)
+    return capture_updates(old, new, "loanID")
+
+
+CAPTURE_SNAPSHOT_DAY = "2024-03-25"
+
+
+def capture_inserts_job(spark, root: str) -> DataFrame:
+    """Snapshot diff: transfers created on or after the snapshot day are new."""
+    w = _views(spark, root)
+    new = w.moneytransaction
+    old = new.where(F.col("createDate") < F.lit(CAPTURE_SNAPSHOT_DAY).cast("timestamp_ntz"))
+    return capture_inserts(old, new, "transID")
+
+
+# Reference SQL (DuckDB).
+
+def _j(doc: str, key: str, kind: str = "VARCHAR") -> str:
+    return f"CASE WHEN json_valid({doc}) THEN CAST(json_extract_string({doc}, '$.{key}') AS {kind}) END"
+
+
+_CHANGES = f"""changes AS (
+  SELECT id, {_j('new_data', 'loanid', 'BIGINT')} AS loanID, changed_at,
+         {_j('old_data', 'status')} AS old_status, {_j('new_data', 'status')} AS new_status,
+         {_j('old_data', 'bad', 'INTEGER')} AS old_bad, {_j('new_data', 'bad', 'INTEGER')} AS new_bad,
+         try_strptime({_j('old_data', 'expire')}, '%Y-%m-%dT%H:%M:%S') AS old_expire,
+         date_trunc('second', timezone('UTC', changed_at)) AS paymentDate,
+         new_data
+  FROM change_log WHERE table_name = 'loan' AND operation = 'UPDATE'),
+labelled AS (
+  SELECT *, CASE WHEN old_status IS NULL THEN 'status'
+                 WHEN CAST(timezone('UTC', changed_at) AS DATE) <= CAST(old_expire AS DATE) THEN 'repayment'
+                 ELSE 'overdue' END AS branch
+  FROM changes),
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY loanID, branch ORDER BY changed_at DESC, id DESC) AS rn FROM labelled)
+  WHERE rn = 1)"""
+
+DAILY_LOAN_CHANGES_SQL = "WITH " + _CHANGES + """
+SELECT id, loanID, changed_at, old_status, new_status, old_bad, new_bad, old_expire, paymentDate, branch FROM labelled
+"""
+
+_BASE = W.with_tables(W.CURATED_LOANS, W.SPLIT_LOAN, _CHANGES)
+
+APPLY_STATUS_CHANGES_SQL = _BASE + """
+SELECT l.loanID, CASE WHEN s.id IS NOT NULL THEN s.new_status ELSE l.status END AS status
+FROM w_loan l LEFT JOIN latest s ON s.loanID = l.loanID AND s.branch = 'status'
+"""
+
+APPLY_REPAYMENTS_SQL = _BASE + """
+SELECT l.loanID, CASE WHEN r.id IS NOT NULL THEN r.new_bad ELSE l.bad END AS bad,
+       CASE WHEN r.id IS NOT NULL THEN r.paymentDate ELSE l.paymentDate END AS paymentDate
+FROM w_loan l LEFT JOIN latest r ON r.loanID = l.loanID AND r.branch = 'repayment'
+"""
+
+APPEND_OVERDUE_VERSIONS_SQL = _BASE + f"""
+SELECT o.loanID, o.id AS changeID, {_j('o.new_data', 'accountpayid')} AS accountPayID,
+       {_j('o.new_data', 'loan', 'INTEGER')} AS loan, {_j('o.new_data', 'reason')} AS reason,
+       {_j('o.new_data', 'job')} AS job, {_j('o.new_data', 'yoj', 'DOUBLE')} AS yoj,
+       try_strptime({_j('o.new_data', 'createdate')}, '%Y-%m-%dT%H:%M:%S') AS createDate,
+       try_strptime({_j('o.new_data', 'expire')}, '%Y-%m-%dT%H:%M:%S') AS expire,
+       {_j('o.new_data', 'period')} AS period, {_j('o.new_data', 'rate', 'DOUBLE')} AS rate,
+       {_j('o.new_data', 'status')} AS status, {_j('o.new_data', 'bad', 'INTEGER')} AS bad, o.paymentDate
+FROM latest o WHERE o.branch = 'overdue' AND o.loanID IN (SELECT loanID FROM w_loan)
+"""
+
+APPLY_CHANGE_BATCH_SQL = _BASE + f"""
+SELECT l.loanID, CAST(0 AS BIGINT) AS changeID, l.accountPayID,
+       CASE WHEN s.id IS NOT NULL THEN s.new_status ELSE l.status END AS status,
+       CASE WHEN r.id IS NOT NULL THEN r.new_bad ELSE l.bad END AS bad,
+       CASE WHEN r.id IS NOT NULL THEN r.paymentDate ELSE l.paymentDate END AS paymentDate, l.expire
+FROM w_loan l LEFT JOIN latest s ON s.loanID = l.loanID AND s.branch = 'status'
+LEFT JOIN latest r ON r.loanID = l.loanID AND r.branch = 'repayment'
+UNION ALL
+SELECT o.loanID, o.id, {_j('o.new_data', 'accountpayid')}, {_j('o.new_data', 'status')},
+       {_j('o.new_data', 'bad', 'INTEGER')}, o.paymentDate,
+       try_strptime({_j('o.new_data', 'expire')}, '%Y-%m-%dT%H:%M:%S')
+FROM latest o WHERE o.branch = 'overdue' AND o.loanID IN (SELECT loanID FROM w_loan)
+"""
+
+APPLY_LOAN_DECISIONS_SQL = W.with_tables(W.CURATED_LOANS, W.SPLIT_LOAN) + """
+SELECT l.loanID, d.value AS status
+FROM w_loan l LEFT JOIN (SELECT loanID, arg_max(value, (decidedAt, decisionID)) AS value FROM loan_decisions GROUP BY loanID) d
+USING (loanID)
+"""

@@ -57,7 +57,10 @@ def split_accountpayment(accounts: DataFrame, banks: DataFrame) -> DataFrame:
     )
 
 
-def split_loan(loans: DataFrame) -> DataFrame:
+def split_loan(loans: DataFrame, keep_day: bool = False) -> DataFrame:
+    """Warehouse loans with empty review and repayment fields; ``keep_day``
+    carries the landing day along for day-partitioned storage."""
+    day = ["dt"] if keep_day else []
     return loans.select(
         "loanID",
         "accountPayID",
@@ -72,6 +75,7 @@ def split_loan(loans: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("status"),
         F.lit(None).cast("int").alias("bad"),
         F.lit(None).cast("timestamp_ntz").alias("paymentDate"),
+        *day,
     )
 
 
@@ -108,8 +112,3 @@ def split_moneytransaction(transactions: DataFrame, purposes: DataFrame) -> Data
         "content",
         "createDate",
     )
-
-
-def with_day(split: DataFrame, curated: DataFrame, key: str) -> DataFrame:
-    """Carry the curated landing day along a split projection (for daily files)."""
-    return split.withColumn("dt", curated["dt"]) if "dt" in curated.columns else split

@@ -6,11 +6,32 @@ the ad hoc CSV import mode.
 
 from __future__ import annotations
 
+import re
+
+from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 
+_TYPES = {
+    "INT": T.IntegerType(),
+    "BIGINT": T.LongType(),
+    "STRING": T.StringType(),
+    "DOUBLE": T.DoubleType(),
+    "BOOLEAN": T.BooleanType(),
+    "DATE": T.DateType(),
+    "TIMESTAMP": T.TimestampType(),
+    "TIMESTAMP_NTZ": T.TimestampNTZType(),
+}
+_FIELD = re.compile(r"\s*(\w+)\s+(DECIMAL\((\d+),(\d+)\)|\w+)\s*(?:,|$)")
+
 
-def _schema(ddl: str) -> StructType:
-    return StructType.fromDDL(ddl)
+def _schema(columns: str) -> StructType:
+    """A schema from ``name TYPE, ...`` text (the types used in this package)."""
+    fields = []
+    for m in _FIELD.finditer(columns):
+        name, kind, p, s = m.groups()
+        dtype = T.DecimalType(int(p), int(s)) if p else _TYPES[kind]
+        fields.append(T.StructField(name, dtype, True))
+    return StructType(fields)
 
 
 # Raw inputs, as landed.
