@@ -275,7 +275,7 @@ req AS (
          {W._strip('toBankAccount')} AS toBankAccount, amount FROM transaction_feed),
 decided AS (
   SELECT r.*, CASE WHEN s.accountPayID IS NULL THEN 'unknown sender'
-                   WHEN p.accountPayID IS NULL OR p.bankAlias IS DISTINCT FROM r.toBankType THEN 'unknown payee' END AS reason
+                   WHEN p.accountPayID IS NULL OR NOT coalesce(p.bankAlias = r.toBankType, false) THEN 'unknown payee' END AS reason
   FROM req r LEFT JOIN acct_bank s ON s.accountPayID = r.fromBankAccount
              LEFT JOIN acct_bank p ON p.accountPayID = r.toBankAccount),
 posted AS (
