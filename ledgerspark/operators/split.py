@@ -14,12 +14,16 @@ from pyspark.sql import functions as F
 from ledgerspark.functions import money, text, timeparse
 
 
-def split_accountinfo(accounts: DataFrame) -> DataFrame:
+def _day(keep_day: bool) -> list[str]:
+    return ["dt"] if keep_day else []
+
+
+def split_accountinfo(accounts: DataFrame, keep_day: bool = False) -> DataFrame:
     """The login table; the password never reaches the curated zone."""
-    return accounts.select("userID", "username", "status", "profileID", "createDate")
+    return accounts.select("userID", "username", "status", "profileID", "createDate", *_day(keep_day))
 
 
-def split_profileuser(accounts: DataFrame) -> DataFrame:
+def split_profileuser(accounts: DataFrame, keep_day: bool = False) -> DataFrame:
     return accounts.select(
         "profileID",
         "firstname",
@@ -31,6 +35,7 @@ def split_profileuser(accounts: DataFrame) -> DataFrame:
         "city",
         timeparse.parse_date(F.col("dateOfBirth")).alias("dateOfBirth"),
         "citizenID",
+        *_day(keep_day),
     )
 
 
@@ -44,7 +49,7 @@ def purpose_keys(purposes: DataFrame) -> DataFrame:
     return purposes.select(text.fold(F.lower("name")).alias("_purpose"), F.col("typeID"))
 
 
-def split_accountpayment(accounts: DataFrame, banks: DataFrame) -> DataFrame:
+def split_accountpayment(accounts: DataFrame, banks: DataFrame, keep_day: bool = False) -> DataFrame:
     keys = bank_keys(banks)
     joined = accounts.join(keys, accounts["banktype"] == keys["_alias"], "left")
     return joined.select(
@@ -54,13 +59,13 @@ def split_accountpayment(accounts: DataFrame, banks: DataFrame) -> DataFrame:
         money.to_decimal(F.col("surplus"), 12, 2).alias("surplus"),
         "status",
         "createDate",
+        *_day(keep_day),
     )
 
 
 def split_loan(loans: DataFrame, keep_day: bool = False) -> DataFrame:
     """Warehouse loans with empty review and repayment fields; ``keep_day``
     carries the landing day along for day-partitioned storage."""
-    day = ["dt"] if keep_day else []
     return loans.select(
         "loanID",
         "accountPayID",
@@ -75,7 +80,7 @@ def split_loan(loans: DataFrame, keep_day: bool = False) -> DataFrame:
         F.lit(None).cast("string").alias("status"),
         F.lit(None).cast("int").alias("bad"),
         F.lit(None).cast("timestamp_ntz").alias("paymentDate"),
-        *day,
+        *_day(keep_day),
     )
 
 
@@ -84,7 +89,7 @@ def _with_type_id(df: DataFrame, purposes: DataFrame) -> DataFrame:
     return df.join(keys, df["savingType"] == keys["_purpose"], "left")
 
 
-def split_savingdeposit(savings: DataFrame, purposes: DataFrame) -> DataFrame:
+def split_savingdeposit(savings: DataFrame, purposes: DataFrame, keep_day: bool = False) -> DataFrame:
     return _with_type_id(savings, purposes).select(
         "savingID",
         "accountPayID",
@@ -95,10 +100,11 @@ def split_savingdeposit(savings: DataFrame, purposes: DataFrame) -> DataFrame:
         "expire",
         "period",
         money.to_decimal(F.col("rate"), 4, 1).alias("rate"),
+        *_day(keep_day),
     )
 
 
-def split_moneytransaction(transactions: DataFrame, purposes: DataFrame) -> DataFrame:
+def split_moneytransaction(transactions: DataFrame, purposes: DataFrame, keep_day: bool = False) -> DataFrame:
     return _with_type_id(transactions, purposes).select(
         "transID",
         "fromBankAccount",
@@ -111,4 +117,5 @@ def split_moneytransaction(transactions: DataFrame, purposes: DataFrame) -> Data
         "typeID",
         "content",
         "createDate",
+        *_day(keep_day),
     )

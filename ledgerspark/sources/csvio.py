@@ -1,7 +1,8 @@
 """Header CSV exchange files.
 
 NULL is written and read as ``\\N`` on both sides, so an empty string and a
-NULL stay different.  Reading binds columns by header name, never by
+NULL stay different.  Values keep their padding, and quoted values may span
+lines.  Reading binds columns by header name, never by
 position, and casts each to the declared type (a value that does not parse
 fails the load under ANSI mode).
 """
@@ -22,6 +23,8 @@ def export_csv(df: DataFrame, path: str, partition_by: str | None = "dt") -> Non
         .option("header", True)
         .option("nullValue", NULL_MARK)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
         .option("partitionOverwriteMode", "dynamic")
     )
@@ -43,6 +46,9 @@ def read_csv_by_name(
         spark.read.option("header", True)
         .option("nullValue", null_value)
         .option("escape", '"')
+        .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("inferSchema", False)
         .csv(path)
     )
