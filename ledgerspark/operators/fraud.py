@@ -228,13 +228,15 @@ def score_features(model: PipelineModel, features: DataFrame, names_by_id: dict[
     entry of the same name, or 0 when the vector has none (an indicator of a
     value the vector does not know).  Adds ``prediction``."""
     by_name = {n: i for i, n in enumerate(feature_names(names_by_id))}
+    inputs = model_inputs(model)
     keys = [c for c in features.columns if c != "features"]
-    named = [
-        (F.col("features")[by_name[n]] if n in by_name else F.lit(0.0)).alias(n) for n in model_inputs(model)
-    ]
-    prepared = features.select(*keys, *named)
+    # Key columns that share a name with a model input are carried aside.
+    carried = {k: (f"_key:{k}" if k in inputs else k) for k in keys}
+    named = [(F.col("features")[by_name[n]] if n in by_name else F.lit(0.0)).alias(n) for n in inputs]
+    prepared = features.select(*[F.col(k).alias(carried[k]) for k in keys], *named)
     scoring = PipelineModel(stages=model.stages[1:])
-    return scoring.transform(prepared).select(*keys, "prediction")
+    out = scoring.transform(prepared)
+    return out.select(*[F.col(f"`{carried[k]}`").alias(k) for k in keys], "prediction")
 
 
 # Evaluation.
