@@ -3,7 +3,7 @@ from the same landed tables."""
 
 import pytest
 
-from ledgerspark.operators import accounts, changes, ledger, reports
+from ledgerspark.operators import accounts, api_logs, changes, ledger, reports
 from ledgerspark.plans import loan_history
 from tests.oracle import assert_same, duck
 
@@ -27,6 +27,8 @@ CASES = [
     (changes.append_overdue_versions_job, changes.APPEND_OVERDUE_VERSIONS_SQL),
     (changes.apply_loan_decisions_job, changes.APPLY_LOAN_DECISIONS_SQL),
     (loan_history.apply_change_batch_job, changes.APPLY_CHANGE_BATCH_SQL),
+    (api_logs.index_api_logs_job, api_logs.INDEX_API_LOGS_SQL),
+    (api_logs.request_durations_job, api_logs.REQUEST_DURATIONS_SQL),
 ]
 
 
