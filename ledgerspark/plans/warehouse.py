@@ -20,7 +20,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerspark import schemas
 from ledgerspark.operators import split
@@ -248,3 +248,33 @@ def load_warehouse_day_job(spark: SparkSession, root: str) -> DataFrame:
 def table_row_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Load every landed day, then count and gate the six daily tables."""
     return check_row_counts(load_warehouse_day_job(spark, root))
+
+
+# Credit bureau import.
+
+
+def read_credit_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Credit records from header CSV (columns in any order, an empty field
+    for NULL), typed as the warehouse table, and the per-column count of
+    rejected fields: text present that does not parse as the column's type."""
+    schema = schemas.WAREHOUSE["credithistory"]
+    as_text = StructType([StructField(f.name, StringType()) for f in schema.fields])
+    text = csvio.read_csv_by_name(spark, path, as_text, extra=(), null_value="")
+    typed = text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    names = [f.name for f in schema.fields]
+    rejects = text.select(
+        *[
+            F.count_if(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull()).alias(f.name)
+            for f in schema.fields
+        ]
+    ).unpivot([], names, "column", "rejected")
+    return typed, rejects
+
+
+def import_credit_csv(spark: SparkSession, catalog: WarehouseCatalog, path: str) -> DataFrame:
+    """Load credit records from header CSV into the warehouse's credithistory
+    table (new citizens only) and return the per-column reject counts."""
+    typed, rejects = read_credit_csv(spark, path)
+    catalog.create()
+    catalog.seed("credithistory", typed)
+    return rejects
