@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 from ledgerspark.functions import text
 from ledgerspark.operators import profile
 from ledgerspark.plans.views import Warehouse
-from ledgerspark.session import new_work_dir, use_utc
+from ledgerspark.session import checkpoint_root, new_work_dir, use_utc
 
 NUMBERS = ("amount", "surplus", "year", "month", "day", "hour", "minute")
 CATEGORICAL = ("method", "type")
@@ -355,7 +355,9 @@ def _train_rows(split_df: DataFrame) -> DataFrame:
 
 
 def _split(spark: SparkSession, root: str) -> DataFrame:
-    """The seeded split, materialised once so every model reads the same rows."""
+    """The seeded split, materialised once (in the shared checkpoint folder)
+    so every model reads the same rows."""
+    checkpoint_root(spark)
     return profile.fraud_split(spark, root).checkpoint()
 
 
