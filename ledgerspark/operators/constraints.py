@@ -2,9 +2,11 @@
 the rows that would break the operational tables' primary-key, foreign-key,
 NOT NULL, length and precision rules.
 
-The rules are data (``RULES``), checked with one aggregate pass per table for
-the row-local rules (``count_if`` per rule), one partial aggregate per
-primary key, and one anti join per foreign key against the referenced keys.
+The rules are data (``RULES``), checked with one aggregate pass per feed for
+the row-local rules of all tables it feeds (``count_if`` per rule), one
+partial aggregate per primary key, and one anti join per foreign key against
+the referenced keys.
+
 Exact copies of a row are one row, as the feeds promise that rows equal in
 their key are copies.
 """
@@ -99,23 +101,34 @@ def key_sets(t: Tables) -> dict[str, tuple[DataFrame, Column]]:
     }
 
 
-def _counts(rules: TableRules, rows: DataFrame) -> DataFrame:
-    checks: list[tuple[str, str, Column]] = []
+def _checks(rules: TableRules) -> list[tuple[str, str, str, Column]]:
+    """``(table, rule, column, violating-row condition)`` of the row-local rules."""
+    checks = []
     for c in rules.not_null:
-        checks.append(("not null", c, F.col(c).isNull()))
+        checks.append((rules.table, "not null", c, F.col(c).isNull()))
     for c, n in rules.max_length.items():
-        checks.append((f"length <= {n}", c, F.length(F.col(c).cast("string")) > n))
+        checks.append((rules.table, f"length <= {n}", c, F.length(F.col(c).cast("string")) > n))
     for c, (p, s) in rules.decimal.items():
-        checks.append((f"decimal({p},{s})", c, F.col(c).isNotNull() & F.col(c).try_cast(f"decimal({p},{s})").isNull()))
-    aggs = [F.count_if(cond).alias(f"c{i}") for i, (_, _, cond) in enumerate(checks)]
-    row_local = rows.agg(*aggs)
+        bad = F.col(c).isNotNull() & F.col(c).try_cast(f"decimal({p},{s})").isNull()
+        checks.append((rules.table, f"decimal({p},{s})", c, bad))
+    return checks
+
+
+def _row_local_counts(checks: list[tuple[str, str, str, Column]], rows: DataFrame) -> DataFrame:
+    """All row-local rules of one feed in a single aggregate pass."""
+    row = rows.agg(*[F.count_if(cond).alias(f"c{i}") for i, (_, _, _, cond) in enumerate(checks)])
     stack = F.array(
         *[
-            F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"), F.col(f"c{i}").alias("violations"))
-            for i, (rule, col, _) in enumerate(checks)
+            F.struct(
+                F.lit(table).alias("table_name"),
+                F.lit(rule).alias("rule"),
+                F.lit(col).alias("column_name"),
+                F.col(f"c{i}").alias("violations"),
+            )
+            for i, (table, rule, col, _) in enumerate(checks)
         ]
     )
-    return row_local.select(F.inline(stack))
+    return row.select(F.inline(stack))
 
 
 def _primary_key(rules: TableRules, rows: DataFrame) -> DataFrame:
@@ -136,16 +149,22 @@ def _foreign_key(column: str, rows: DataFrame, keys: DataFrame, normalise) -> Da
 
 
 def constraint_violations(t: Tables, rules=RULES) -> DataFrame:
-    """``(table_name, rule, column_name, violations)`` for every rule."""
+    """``(table_name, rule, column_name, violations)`` for every rule.
+
+    Each feed is de-duplicated once and all its tables' row-local rules are
+    counted in one pass; keys and foreign keys are one aggregate or anti
+    join each over the same de-duplicated rows."""
     refs = key_sets(t)
     parts = []
-    for r in rules:
-        rows = getattr(t, r.feed).dropDuplicates()
-        parts.append(_counts(r, rows).withColumn("table_name", F.lit(r.table)))
-        parts.append(_primary_key(r, rows).withColumn("table_name", F.lit(r.table)))
-        for c, ref in r.foreign.items():
-            keys, normalise = refs[ref]
-            parts.append(_foreign_key(c, rows, keys, normalise).withColumn("table_name", F.lit(r.table)))
+    for feed in dict.fromkeys(r.feed for r in rules):
+        feed_rules = [r for r in rules if r.feed == feed]
+        rows = getattr(t, feed).dropDuplicates()
+        parts.append(_row_local_counts([c for r in feed_rules for c in _checks(r)], rows))
+        for r in feed_rules:
+            parts.append(_primary_key(r, rows).withColumn("table_name", F.lit(r.table)))
+            for c, ref in r.foreign.items():
+                keys, normalise = refs[ref]
+                parts.append(_foreign_key(c, rows, keys, normalise).withColumn("table_name", F.lit(r.table)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
