@@ -41,3 +41,12 @@ def test_matches_reference_sql(spark, sf001, job, sql):
 def test_matches_reference_sql_on_odd_rows(spark, data_dir, job, sql):
     root = f"{data_dir}/odd"
     assert_same(job(spark, root), duck(root), sql)
+
+
+LOG_CASES = CASES[-2:]
+
+
+@pytest.mark.parametrize("job,sql", LOG_CASES, ids=[c[0].__name__ for c in LOG_CASES])
+def test_log_jobs_match_reference_sql_on_odd_rows(spark, data_dir, job, sql):
+    root = f"{data_dir}/odd"
+    assert_same(job(spark, root), duck(root), sql)
