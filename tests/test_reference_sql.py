@@ -3,7 +3,7 @@ from the same landed tables."""
 
 import pytest
 
-from ledgerspark.operators import accounts, api_logs, changes, ledger, reports
+from ledgerspark.operators import accounts, api_logs, changes, credit, ledger, reports
 from ledgerspark.plans import loan_history
 from tests.oracle import assert_same, duck
 
@@ -46,6 +46,12 @@ def test_matches_reference_sql_on_odd_rows(spark, data_dir, job, sql):
 LOG_CASES = CASES[-2:]
 
 
+@pytest.mark.parametrize("root_name", ["sf0.01", "odd"])
+def test_credit_features_match_reference_sql(spark, data_dir, root_name):
+    root = f"{data_dir}/{root_name}"
+    assert_same(credit.credit_features_job(spark, root), duck(root), credit.CREDIT_FEATURES_SQL)
+
+
 @pytest.mark.parametrize("job,sql", LOG_CASES, ids=[c[0].__name__ for c in LOG_CASES])
 def test_log_jobs_match_reference_sql_on_odd_rows(spark, data_dir, job, sql):
     root = f"{data_dir}/odd"
