@@ -459,3 +459,21 @@ def train_fraud_models_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(
         results, "model string, split string, accuracy double, precision double, recall double, f1 double"
     )
+
+
+# Reference statement (DuckDB, over views named after the landed tables).
+def _fraud_features_sql() -> str:
+    from ledgerspark.operators import warehouse_sql as W
+
+    method = f"lower({W._strip('method')})"
+    parts = ["CAST(amount AS DOUBLE)", "CAST(surplus AS DOUBLE)"]
+    parts += [f"{fn}(createDate)" for fn in ("year", "month", "day", "hour", "minute")]
+    parts += [f"CASE WHEN {method} = '{m.lower()}' THEN 1.0 ELSE 0.0 END" for m in METHODS]
+    parts += [f"CASE WHEN typeID = {t} THEN 1.0 ELSE 0.0 END" for t in PURPOSE_IDS]
+    return W.with_tables(W.CURATED_TRANSACTIONS, W.SPLIT_MONEYTRANSACTION) + f"""
+SELECT transID, [{", ".join(parts)}]::DOUBLE[] AS features
+FROM w_moneytransaction
+"""
+
+
+FRAUD_FEATURES_SQL = _fraud_features_sql()

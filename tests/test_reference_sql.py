@@ -3,7 +3,7 @@ from the same landed tables."""
 
 import pytest
 
-from ledgerspark.operators import accounts, api_logs, changes, credit, ledger, reports
+from ledgerspark.operators import accounts, api_logs, changes, credit, fraud, ledger, reports
 from ledgerspark.plans import loan_history
 from tests.oracle import assert_same, duck
 
@@ -56,3 +56,9 @@ def test_credit_features_match_reference_sql(spark, data_dir, root_name):
 def test_log_jobs_match_reference_sql_on_odd_rows(spark, data_dir, job, sql):
     root = f"{data_dir}/odd"
     assert_same(job(spark, root), duck(root), sql)
+
+
+@pytest.mark.parametrize("root_name", ["sf0.01", "odd"])
+def test_fraud_features_match_reference_sql(spark, data_dir, root_name):
+    root = f"{data_dir}/{root_name}"
+    assert_same(fraud.fraud_features_job(spark, root), duck(root), fraud.FRAUD_FEATURES_SQL)
