@@ -5,6 +5,7 @@ import pytest
 
 from ledgerspark.operators import accounts, api_logs, changes, credit, fraud, ledger, reports
 from ledgerspark.plans import loan_history
+from ledgerspark.streaming import transfers as stream
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -62,3 +63,9 @@ def test_log_jobs_match_reference_sql_on_odd_rows(spark, data_dir, job, sql):
 def test_fraud_features_match_reference_sql(spark, data_dir, root_name):
     root = f"{data_dir}/{root_name}"
     assert_same(fraud.fraud_features_job(spark, root), duck(root), fraud.FRAUD_FEATURES_SQL)
+
+
+@pytest.mark.parametrize("root_name", ["sf0.01", "odd"])
+def test_stream_decode_matches_reference_sql(spark, data_dir, root_name):
+    root = f"{data_dir}/{root_name}"
+    assert_same(stream.stream_decode_job(spark, root), duck(root), stream.STREAM_DECODE_SQL)
