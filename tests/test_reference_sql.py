@@ -69,3 +69,9 @@ def test_fraud_features_match_reference_sql(spark, data_dir, root_name):
 def test_stream_decode_matches_reference_sql(spark, data_dir, root_name):
     root = f"{data_dir}/{root_name}"
     assert_same(stream.stream_decode_job(spark, root), duck(root), stream.STREAM_DECODE_SQL)
+
+
+@pytest.mark.parametrize("root_name", ["sf0.01", "odd"])
+def test_stream_dedup_matches_reference_sql(spark, data_dir, root_name):
+    root = f"{data_dir}/{root_name}"
+    assert_same(stream.stream_dedup_job(spark, root), duck(root), stream.STREAM_DEDUP_SQL)
