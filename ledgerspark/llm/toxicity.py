@@ -13,6 +13,7 @@ distinct vote patterns.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,6 +33,7 @@ MIN_SHARE = 0.01  # of the toxic texts that a voter must occur in
 MIN_EVIDENCE = 11.0  # log-likelihood gain of a voter over the base rate
 ROUNDS = 8  # of the label model
 REJECT_AT = 0.7
+OFTEN = 1200  # characters per word, at most, for a beginning to occur often
 
 # Common insults, as whole words.
 INSULTS = (
@@ -43,14 +45,22 @@ PATTERNS = ("!!", "??", "**", "@#", "you are", "shut up")
 _WORDS = re.compile(r"[^\W\d_]+")
 
 
+def _often(times: int, text: str) -> bool:
+    return times >= 2 and times * OFTEN >= len(text)
+
+
 def beginnings(text: str | None) -> set[str]:
-    """Beginnings of 4 to 6 letters of a text's words, and short words whole (ending in a space)."""
-    found = set()
-    for word in set(_WORDS.findall((text or "").lower())):
-        found.update(word[:n] for n in (4, 5, 6) if len(word) > n)
+    """Terms of a text: beginnings of 4 to 6 letters of its words, the same
+    ending in ``+`` if they occur often, and short words whole, ending in a space."""
+    text = (text or "").lower()
+    found: Counter[str] = Counter()
+    for word, times in Counter(_WORDS.findall(text)).items():
+        for n in (4, 5, 6):
+            if len(word) >= n:
+                found[word[:n]] += times
         if len(word) <= 6:
-            found.add(word + " ")
-    return found
+            found[word + " "] += times
+    return {*found, *(t + "+" for t, n in found.items() if t[-1] != " " and _often(n, text))}
 
 
 def find_voters(sample: DataFrame) -> list[str]:
@@ -88,38 +98,47 @@ def find_voters(sample: DataFrame) -> list[str]:
             scored.append((-gain, len(r["term"]), r["term"]))
     chosen: list[str] = []
     for *_, term in sorted(scored):
-        bare = term.strip()
-        if len(chosen) < MAX_VOTERS and not any(c.strip().startswith(bare) or bare.startswith(c.strip()) for c in chosen):
+        alike = lambda other: _letters(other).startswith(_letters(term)) or _letters(term).startswith(_letters(other))
+        if len(chosen) < MAX_VOTERS and not any(map(alike, chosen)):
             chosen.append(term)
     return chosen
 
 
+def _letters(term: str) -> str:
+    return term.rstrip(" +")
+
+
 def votes_column(text: Column | str, voters: list[list[str]]) -> Column:
-    """Bit i is set if the text has a word of ``voters[i]`` (whole, if the entry
-    ends in a space, or else beginning so); the following bits are ``PATTERNS``."""
-    bits = {term: 1 << i for i, terms in enumerate(voters) for term in terms}
+    """Bit i is set if the text has one of the terms ``voters[i]``, written as
+    in ``beginnings``; the following bits are ``PATTERNS``."""
+    entries: dict[str, list[tuple[int, str]]] = {}
+    for i, terms in enumerate(voters):
+        for term in terms:
+            entries.setdefault(_letters(term), []).append((1 << i, term[-1]))
 
     def run(texts: pd.Series) -> pd.Series:
         import ahocorasick
 
         search = ahocorasick.Automaton()
-        for term, bit in bits.items():
-            search.add_word(term.strip(), (len(term.strip()), [(bit, term.endswith(" ")), *(
-                (b, t.endswith(" ")) for t, b in bits.items() if t != term and t.strip() == term.strip()
-            )]))
-        if bits:
-            search.make_automaton()
+        for letters in entries:
+            search.add_word(letters, letters)
+        search.make_automaton()
 
         def vote(text: str | None) -> int:
             text = (text or "").lower()
             found = sum(1 << len(voters) + i for i, p in enumerate(PATTERNS) if p in text)
-            for end, (n, entries) in search.iter(text) if bits else ():
-                if end >= n and text[end - n].isalpha():
-                    continue
-                whole = end + 1 == len(text) or not text[end + 1].isalpha()
-                for bit, only_whole in entries:
-                    if whole or not only_whole:
-                        found |= bit
+            times: Counter[tuple[str, bool]] = Counter()
+            for end, letters in search.iter(text):
+                start = end + 1 - len(letters)
+                if not start or not text[start - 1].isalpha():
+                    times[letters, end + 1 == len(text) or not text[end + 1].isalpha()] += 1
+            for letters, _ in times:
+                for bit, kind in entries[letters]:
+                    if kind == " ":
+                        speaks = (letters, True) in times
+                    else:
+                        speaks = kind != "+" or _often(times[letters, True] + times[letters, False], text)
+                    found |= bit * speaks
             return found
 
         return pd.Series([vote(t) for t in texts], dtype="int64")
@@ -134,15 +153,17 @@ class LabelModel:
     prior: float
     toxic: np.ndarray
     clean: np.ndarray
-    overlap: np.ndarray  # per voter, its correlation with the others among toxic texts
+    overlap: np.ndarray  # per voter, its strongest correlation with another among toxic texts
+    silent: float  # log-likelihood ratio of a text in which no term is found
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """Probability of toxic per row of 0/1 ``votes``.  The strongest vote
-        counts in full, the others less the more they repeat it."""
+        """Probability of toxic per row of 0/1 ``votes``.  Voters that are
+        silent abstain (each knows one language at most), unless all are.  The
+        strongest vote counts in full, the others less the more they repeat it."""
         spoken = votes * np.log(self.toxic / self.clean)
-        silent = (1 - votes) * np.log((1 - self.toxic) / (1 - self.clean))
-        first = np.maximum(spoken.max(1), 0)
-        evidence = first + ((spoken.sum(1) - first) + silent.sum(1)) / (1 + self.overlap.mean())
+        first = spoken.max(1, initial=0)
+        evidence = first + ((spoken - first[:, None] * (spoken == first[:, None])) / (1 + self.overlap)).sum(1)
+        evidence += np.where(_any_term(votes), 0, self.silent)
         return 1 / (1 + np.exp(-np.clip(np.log(self.prior / (1 - self.prior)) + evidence, -30, 30)))
 
 
@@ -150,39 +171,46 @@ def _unpacked(patterns: np.ndarray, voters: int) -> np.ndarray:
     return (patterns[:, None] >> np.arange(voters) & 1).astype(float)
 
 
+def _any_term(votes: np.ndarray) -> np.ndarray:
+    return votes[:, : votes.shape[1] - len(PATTERNS)].any(1)
+
+
 def fit_label_model(patterns: DataFrame, voters: int) -> LabelModel:
     """Expectation maximisation over ``votes``, ``toxic`` (null: unknown) and
     the number ``n`` of documents with them.  Tasks send sums, never rows."""
 
+    shape = (2, voters + 2, voters + 2)  # per class: all texts, each voter, any term
+
     def sums(model: LabelModel | None) -> np.ndarray:
         def run(parts):
-            total = np.zeros((2, voters + 1, voters + 1))
+            total = np.zeros(shape)
             for part in parts:
                 votes, n = _unpacked(part["votes"].to_numpy(), voters), part["n"].to_numpy(float)
                 known = part["toxic"].to_numpy(float)
                 guess = np.zeros(len(n)) if model is None else model.posterior(votes)
                 n = np.where(np.isnan(known), n * (model is not None), n)
                 share = np.where(np.isnan(known), guess, known)
-                x = np.hstack([np.ones((len(n), 1)), votes])
+                x = np.hstack([np.ones((len(n), 1)), votes, _any_term(votes)[:, None]])
                 total += np.stack([(x * (n * s)[:, None]).T @ x for s in (1 - share, share)])
             yield pd.DataFrame({"total": [total.tobytes()]})
 
         parts = patterns.coalesce(64).mapInPandas(run, "total binary").collect()
-        return sum((np.frombuffer(r[0]).reshape(2, voters + 1, voters + 1) for r in parts), np.zeros((2, voters + 1, voters + 1)))
+        return sum((np.frombuffer(r[0]).reshape(shape) for r in parts), np.zeros(shape))
 
     model = None
     for _ in range(ROUNDS):
         clean, toxic = sums(model)
         if model is None and not toxic[0, 0]:  # no labels: an insult is likely, a pattern says nothing
             rates = np.where(np.arange(voters) < voters - len(PATTERNS), 0.1, 0.01)
-            model = LabelModel(0.1, rates, np.full(voters, 0.01) * np.where(rates > 0.05, 0.01, 1), np.zeros(voters))
+            model = LabelModel(0.1, rates, np.full(voters, 0.01) * np.where(rates > 0.05, 0.01, 1), np.zeros(voters), -2.0)
             continue
-        rate = [(m[0, 1:] + 0.01) / (m[0, 0] + 1) for m in (clean, toxic)]
+        rate = [(m[0, 1:-1] + 0.01) / (m[0, 0] + 1) for m in (clean, toxic)]
+        none = [(m[0, 0] - m[0, -1] + 0.5) / (m[0, 0] + 1) for m in (clean, toxic)]
         spread = np.sqrt(rate[1] * (1 - rate[1]))
-        correlation = (toxic[1:, 1:] / (toxic[0, 0] + 1e-9) - np.outer(rate[1], rate[1])) / np.outer(spread, spread)
+        correlation = (toxic[1:-1, 1:-1] / (toxic[0, 0] + 1e-9) - np.outer(rate[1], rate[1])) / np.outer(spread, spread)
         np.fill_diagonal(correlation, 0)
         prior = np.clip((toxic[0, 0] + 1) / (toxic[0, 0] + clean[0, 0] + 2), 1e-4, 0.5)
-        model = LabelModel(prior, rate[1], rate[0], np.clip(correlation, 0, 1).max(1, initial=0))
+        model = LabelModel(prior, rate[1], rate[0], np.clip(correlation, 0, 1).max(1, initial=0), float(np.log(none[1] / none[0])))
     return model
 
 
