@@ -16,12 +16,24 @@ WORD = r"[^\x20\x09-\x0D]+"
 BROADCAST_ROWS = 1_000_000
 
 
+# Rows a Python worker gets at once; texts are long, so Spark's default of 10,000 takes too much memory.
+BATCH_ROWS = 1_000
+
+
+def bound_batches(spark: SparkSession) -> None:
+    option = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(option)) <= BATCH_ROWS:
+        spark.conf.set(option, BATCH_ROWS)
+
+
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(table_path(root, name))
 
 
 def stored(df: DataFrame) -> DataFrame:
     """``df`` computed once into the session's shared checkpoint folder."""
+    bound_batches(df.sparkSession)
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
 
