@@ -93,8 +93,29 @@ def request_durations(lines: DataFrame) -> DataFrame:
     )
 
 
+def api_health(lines: DataFrame) -> DataFrame:
+    """Requests, errors, rejected requests and response times per API and day.
+
+    The quantiles are durations that occur; Spark merges them from counts per
+    distinct duration."""
+    day = F.to_date("ts").alias("dt")
+    durations = request_durations(lines).groupBy("api", day).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("duration_ms").isNull()).alias("errors"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY duration_ms)").alias("p50_ms"),
+        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY duration_ms)").alias("p95_ms"),
+    )
+    rejected = index_events(lines).where("response = false AND loglevel <> 'ERROR'").groupBy("api", "dt").agg(
+        F.count(F.lit(1)).alias("rejected")
+    )
+    return durations.join(rejected, ["api", "dt"], "left").select(
+        "api", "dt", "requests", "errors", F.coalesce("rejected", F.lit(0)).alias("rejected"), "p50_ms", "p95_ms"
+    )
+
+
 def write_index(events: DataFrame, path: str) -> None:
-    events.write.mode("overwrite").partitionBy("api", "dt").parquet(path)
+    """One file per endpoint and day, or a few where a day is large."""
+    events.hint("rebalance", "api", "dt").write.mode("overwrite").partitionBy("api", "dt").parquet(path)
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
@@ -109,6 +130,12 @@ def index_api_logs_job(spark: SparkSession, root: str) -> DataFrame:
     return read_index(spark, path)
 
 
+def api_health_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Daily traffic, errors, rejections and response times of each API."""
+    use_utc(spark)
+    return api_health(read_table(spark, root, "api_log_lines"))
+
+
 def request_durations_job(spark: SparkSession, root: str) -> DataFrame:
     """Duration of every logged request."""
     use_utc(spark)

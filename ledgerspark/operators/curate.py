@@ -121,14 +121,17 @@ FEEDS = {
 }
 
 
-def curate_feed(spark: SparkSession, feed: DataFrame, feed_name: str, zone_root: str) -> DataFrame:
-    """Curate ``feed`` and overwrite the curated partitions of every day it holds.
+def curate_feed(
+    spark: SparkSession, feed: DataFrame, feed_name: str, zone_root: str, days: list[str] | None = None
+) -> DataFrame:
+    """Curate the rows of ``feed`` landed on ``days`` (all if None), replace
+    those days in the curated zone, even by no rows, and return them.
 
     Rerunning a day rewrites the same partition with the same rows."""
     fn, schema, key, folder = FEEDS[feed_name]
     path = f"{zone_root}/{folder}"
-    zones.overwrite_days(fn(feed), path, key)
-    return zones.read_zone(spark, path, schema)
+    zones.overwrite_days(fn(zones.on_days(feed, days)), path, key, days)
+    return zones.on_days(zones.read_zone(spark, path, schema), days)
 
 
 def _curate_job(spark: SparkSession, root: str, feed_name: str) -> DataFrame:

@@ -54,9 +54,6 @@ METHODS = ("ATM Card", "Credit Card", "Debit Card", "Wire Transfer")
 PURPOSE_IDS = (9, 6, 2, 1, 3, 4, 5, 10, 7, 8)
 FEATURE_COUNT = len(NUMBERS) + len(METHODS) + len(PURPOSE_IDS)
 
-# A categorical column with more distinct values than this is not a category.
-MAX_CATEGORIES = 1000
-
 MODEL_KINDS = ("decision_tree", "random_forest", "boosted_trees")
 
 
@@ -91,13 +88,9 @@ def indicator_name(column: str, value: str) -> str:
 
 
 def _vocabulary(df: DataFrame, column: str) -> list[str]:
-    """Sorted distinct non-NULL values of a categorical column, bounded."""
-    rows = (
-        df.select(column).where(F.col(column).isNotNull()).distinct().limit(MAX_CATEGORIES + 1).collect()
-    )
-    if len(rows) > MAX_CATEGORIES:
-        raise ValueError(f"{column} has more than {MAX_CATEGORIES} distinct values")
-    return sorted(r[0] for r in rows)
+    """Sorted distinct non-NULL values of a categorical column.  Each becomes
+    a model input, so the model itself is as large as this list."""
+    return sorted(r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().collect())
 
 
 def _encoder(vocab: dict[str, list[str]]) -> tuple[SQLTransformer, list[str]]:
@@ -207,10 +200,8 @@ def fraud_features(transfers: DataFrame) -> DataFrame:
 
 
 def purpose_names(purposes: DataFrame) -> dict[int, str]:
-    """typeID to purpose name, from the purpose dimension (bounded)."""
-    rows = purposes.select("typeID", "name").limit(MAX_CATEGORIES + 1).collect()
-    if len(rows) > MAX_CATEGORIES:
-        raise ValueError("the purpose dimension is not a small dimension")
+    """typeID to purpose name of the purposes in the feature vector."""
+    rows = purposes.where(F.col("typeID").isin(*PURPOSE_IDS)).select("typeID", "name").collect()
     return {r["typeID"]: r["name"] for r in rows}
 
 
@@ -401,10 +392,12 @@ def model_roundtrip_job(spark: SparkSession, root: str) -> DataFrame:
     model = fit_fraud_model(_train_rows(split_df), "decision_tree")
     path = os.path.join(new_work_dir(spark, "fraud-model"), "model")
     save_model(model, path)
-    loaded = load_model(path)
-    test = _test_rows(split_df)
-    before = model.transform(test).select(*TRAINING_COLUMNS, F.col("prediction").alias("prediction_before"))
-    after = loaded.transform(before).select(
+    before = model.transform(_test_rows(split_df)).select(*TRAINING_COLUMNS, F.col("prediction").alias("prediction_before"))
+    before.write.parquet(f"{path}-predictions")
+    other = spark.newSession()
+    use_utc(other)
+    loaded = PipelineModel.read().session(other).load(path)
+    after = loaded.transform(other.read.parquet(f"{path}-predictions")).select(
         "amount", "method", LABEL, "prediction_before", F.col("prediction").alias("prediction_after")
     )
     return after
@@ -438,7 +431,9 @@ def train_fraud_models_job(spark: SparkSession, root: str) -> DataFrame:
     profiles = {
         "numeric_summary": profile.numeric_summary(split_df),
         "category_counts": profile.category_counts(split_df),
+        "approx_quartiles": profile.approx_quartiles(split_df),
         "histograms": profile.histograms(split_df),
+        "density_curves": profile.density_curves(split_df),
         "column_skewness": profile.column_skewness(split_df),
         "correlation_matrix": profile.correlation_matrix(split_df),
         "fraud_rate_crosstabs": profile.fraud_rate_crosstabs(split_df),

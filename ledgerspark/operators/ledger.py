@@ -94,6 +94,54 @@ def recent_transactions(mt: DataFrame, k: int = STATEMENT_ROWS) -> DataFrame:
     )
 
 
+def transfer_velocity(transfers: DataFrame) -> DataFrame:
+    """Per transfer, how many its sender made in the hour that ends with it.
+
+    Windows run over counts per account and second, cut into clock hours; an
+    hour's counts are also dealt to the next one.  A very busy account is thus
+    spread over as many tasks as it has busy hours."""
+    sent = transfers.select(
+        "transID", F.col("fromBankAccount").alias("accountPayID"), "createDate",
+        F.unix_seconds(F.col("createDate").cast("timestamp")).alias("_second"),
+    )
+    hour = F.floor(F.col("_second") / 3600)
+    counts = sent.groupBy("accountPayID", "_second").agg(F.count(F.lit(1)).alias("n"))
+    dealt = counts.withColumn("_hour", F.explode(F.array(hour, hour + 1)))
+    last_hour = Window.partitionBy("accountPayID", "_hour").orderBy("_second").rangeBetween(-3599, 0)
+    sums = dealt.withColumn("transfers_last_hour", F.sum("n").over(last_hour)).where(F.col("_hour") == hour)
+    return sent.join(sums.select("accountPayID", "_second", "transfers_last_hour"), ["accountPayID", "_second"]).select(
+        "transID", "accountPayID", "createDate", "transfers_last_hour"
+    )
+
+
+def monthly_statements(mt: DataFrame, ap: DataFrame) -> DataFrame:
+    """Opening balance, money in and out, fees and closing balance of every
+    account and month with a transfer.  Months are summed before the running
+    balance, which then sees one row per account and month."""
+    amount, fee, none = F.coalesce("amount", F.lit(0)), F.coalesce("fees", F.lit(0)), F.lit(0)
+    sides = F.array(
+        F.struct(F.col("fromBankAccount").alias("accountPayID"), none.cast("decimal(18,2)").alias("i"),
+                 amount.cast("decimal(18,2)").alias("o"), fee.cast("decimal(18,2)").alias("f")),
+        F.struct(F.col("toBankAccount").alias("accountPayID"), amount.cast("decimal(18,2)").alias("i"),
+                 none.cast("decimal(18,2)").alias("o"), none.cast("decimal(18,2)").alias("f")),
+    )
+    months = (
+        mt.select(F.trunc("createDate", "month").alias("month"), F.inline(sides)).groupBy("accountPayID", "month")
+        .agg(F.sum("i").alias("money_in"), F.sum("o").alias("money_out"), F.sum("f").alias("fees"))
+    )
+    upto = Window.partitionBy("accountPayID").orderBy("month")
+    net = F.col("money_in") - F.col("money_out") - F.col("fees")
+    rows = months.withColumn("_net", net).withColumn("_moved", F.sum("_net").over(upto)).join(
+        opening_balances(ap), "accountPayID", "left"
+    )
+    closing = F.coalesce("opening", F.lit(0)) + F.col("_moved")
+    money_ = lambda c, name: c.cast("decimal(18,2)").alias(name)
+    return rows.select(
+        "accountPayID", "month", money_(closing - F.col("_net"), "opening_balance"), money_(F.col("money_in"), "money_in"),
+        money_(F.col("money_out"), "money_out"), money_(F.col("fees"), "fees"), money_(closing, "closing_balance"),
+    )
+
+
 def feed_accounts(account_feed: DataFrame, banks: DataFrame) -> DataFrame:
     """One account per trimmed number (smallest userID wins) with its opening
     balance and the alias of its bank (matched ignoring case and blanks)."""
@@ -146,11 +194,11 @@ def post_transfers(requests: DataFrame, account_feed: DataFrame, banks: DataFram
         "balance",
         accts.select("accountPayID", "opening"),
     )
-    after_debit = bal.where(F.col("leg") == 1).select("transID", F.col("balance").cast("decimal(14,2)").alias("surplus"))
+    after_debit = bal.where(F.col("leg") == 1).select("transID", F.col("balance").try_cast("decimal(14,2)").alias("surplus"))
     full = decided.join(after_debit, "transID", "left").select(
         *[c for c in decided.columns if c not in ("fees",)],
         F.col("fees").cast("decimal(7,2)").alias("fees"),
-        F.when(F.col("accepted"), F.col("surplus")).cast("decimal(14,2)").alias("surplus"),
+        F.when(F.col("accepted"), F.col("surplus")).alias("surplus"),
         F.when(F.col("accepted"), F.lit("Success")).alias("status"),
     )
     return {
@@ -190,6 +238,17 @@ def recent_transactions_job(spark: SparkSession, root: str) -> DataFrame:
     return recent_transactions(w.moneytransaction)
 
 
+def transfer_velocity_job(spark: SparkSession, root: str) -> DataFrame:
+    """Transfers per sender in sliding one-hour windows, a common fraud signal."""
+    return transfer_velocity(Warehouse(spark, root).curated_transactions)
+
+
+def monthly_statements_job(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly statement of every account."""
+    wh = Warehouse(spark, root)
+    return monthly_statements(wh.moneytransaction, wh.accountpayment)
+
+
 def post_transfers_job(spark: SparkSession, root: str) -> DataFrame:
     """Post every transfer request of the feed; write accepted transfers,
     rejects and closing balances, and return the per-request result.
@@ -293,3 +352,10 @@ SELECT d.transID, d.reason IS NULL AS accepted, d.reason, p.fees,
        CAST(b.balance AS DECIMAL(14,2)) AS surplus, CASE WHEN d.reason IS NULL THEN 'Success' END AS status
 FROM decided d LEFT JOIN posted p USING (transID) LEFT JOIN bal b ON b.transID = d.transID AND b.leg = 1
 """
+
+TRANSFER_VELOCITY_SQL = W.with_tables(W.CURATED_TRANSACTIONS) + """
+SELECT transID, fromBankAccount AS accountPayID, createDate,
+       count(*) OVER (PARTITION BY fromBankAccount ORDER BY createDate
+                      RANGE BETWEEN INTERVAL 3599 SECOND PRECEDING AND CURRENT ROW) AS transfers_last_hour
+FROM curated_transactions
+"""

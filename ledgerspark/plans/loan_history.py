@@ -16,12 +16,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
+from ledgerspark import schemas
 from ledgerspark.operators import changes as ch
 from ledgerspark.plans.views import Warehouse
 from ledgerspark.operators import curate, split
 from ledgerspark.session import new_work_dir, use_utc
-from ledgerspark.sources import zones
+from ledgerspark.sources import paths, zones
 
 
 class LoanHistoryStore:
@@ -36,42 +38,42 @@ class LoanHistoryStore:
         return self.spark.read.parquet(self.base_path)
 
     def changes(self) -> DataFrame:
-        return self.spark.read.parquet(self.changes_path)
+        fields = [*schemas.INPUTS["change_log"].fields, StructField("change_day", DateType())]
+        return self.spark.read.schema(StructType(fields)).parquet(self.changes_path)
 
     def history(self) -> DataFrame:
         return self.spark.read.parquet(self.history_path)
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(p)
-
-    def load_base(self, loans_with_day: DataFrame) -> None:
-        """Replace the base loans of the landing days present in the input."""
-        zones.overwrite_days(loans_with_day, self.base_path, "loanID")
+    def load_base(self, loans_with_day: DataFrame, days: list[str] | None = None) -> None:
+        """Replace the base loans of the landing days present in the input and
+        empty those of ``days`` that are not."""
+        zones.overwrite_days(loans_with_day, self.base_path, "loanID", days)
 
     def add_changes(self, change_log: DataFrame) -> DataFrame:
         """Append change records not stored yet; returns the new ones."""
         batch = change_log.dropDuplicates(["id"]).withColumn("change_day", F.to_date("changed_at"))
-        if self._exists(self.changes_path):
-            batch = batch.join(self.changes().select("id"), "id", "left_anti")
+        if paths.exists(self.spark, self.changes_path):
+            stored = self.changes().select("id", "change_day")  # a change keeps its day
+            batch = batch.join(stored, ["id", "change_day"], "left_anti")
         staged = new_work_dir(self.spark, "change-batch")
         batch.write.parquet(staged)
         fresh = self.spark.read.parquet(staged)
         fresh.write.mode("append").partitionBy("change_day").parquet(self.changes_path)
         return fresh
 
-    def rebuild(self, touched_loans: DataFrame | None = None) -> None:
-        """Recompute the history for the days holding ``touched_loans`` (all days if None)."""
+    def rebuild(self, touched_loans: DataFrame | None = None, days: list[str] | None = None) -> list[str] | None:
+        """Recompute the history of the landing days that hold ``touched_loans``
+        and of ``days`` (of all days if neither is given); returns those days."""
         base = self.base()
         decoded = ch.daily_loan_changes(self.changes().drop("change_day"))
         if touched_loans is not None:
-            days = base.join(touched_loans.select("loanID").distinct(), "loanID", "left_semi").select("dt").distinct()
-            base = base.join(days, "dt", "left_semi")
+            held = base.join(touched_loans.select("loanID").distinct(), "loanID", "left_semi").select("dt").distinct()
+            days = sorted({str(r["dt"]) for r in held.collect()} | {str(d) for d in days or ()})
+            base = zones.on_days(base, days)
         day_of = base.select("loanID", "dt")
         history = ch.loan_history(base.drop("dt"), decoded).join(day_of, "loanID")
-        zones.overwrite_days(history, self.history_path, "loanID")
+        zones.overwrite_days(history, self.history_path, "loanID", days)
+        return days
 
 
 def apply_change_batch_job(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The typed warehouse as catalog tables, and the daily load into it.
 
-A warehouse is one Spark database whose tables are ``USING parquet`` at a
-location under the job's work folder.  The six daily tables are partitioned
+A warehouse is one Spark database of managed ``USING parquet`` tables at a
+location under the job's work folder, so a reset also drops their rows.  The six daily tables are partitioned
 by landing day ``dt``; a load writes every landed day at once with dynamic
 partition overwrite, so each day present in the input is replaced and a
 retried load never appends twice.  The two dimensions and the credit history
@@ -26,7 +26,7 @@ from ledgerspark import schemas
 from ledgerspark.operators import split
 from ledgerspark.plans.views import Warehouse
 from ledgerspark.session import new_work_dir
-from ledgerspark.sources import csvio
+from ledgerspark.sources import csvio, zones
 
 # Every warehouse table in creation order; the first three are not loaded daily.
 ALL_TABLES = ("payment_type", "bank", "credithistory") + schemas.DAILY_TABLES
@@ -112,8 +112,7 @@ class WarehouseCatalog:
             extra = ", `dt` date" if daily else ""
             parts = " PARTITIONED BY (dt)" if daily else ""
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.table(name)} ({cols}{extra}) USING parquet{parts} "
-                f"LOCATION '{os.path.join(self.location, name)}'"
+                f"CREATE TABLE IF NOT EXISTS {self.table(name)} ({cols}{extra}) USING parquet{parts}"
             )
 
     def drop(self) -> None:
@@ -131,18 +130,26 @@ class WarehouseCatalog:
         new = rows.select(*cols).join(self.read(name).select(key), key, "left_anti")
         new.write.insertInto(self.table(name))
 
-    def replace_days(self, name: str, df: DataFrame) -> None:
-        """Replace exactly the ``dt`` partitions present in ``df``."""
+    def replace_days(self, name: str, df: DataFrame, days: list[str] | None = None) -> None:
+        """Replace the ``dt`` partitions present in ``df`` and empty those of
+        ``days`` that have no rows in it; other days stay."""
+        for day in zones.days_without_rows(df, days or ()):
+            none = ", ".join(
+                f"CAST(NULL AS {f.dataType.simpleString()})" for f in self.read(name).schema if f.name != "dt"
+            )
+            self.spark.sql(f"INSERT OVERWRITE TABLE {self.table(name)} PARTITION (dt = DATE '{day}') SELECT {none} WHERE false")
         cols = self.read(name).columns
         missing = [c for c in cols if c not in df.columns]
         if missing == ["changeID"]:
             df = df.withColumn("changeID", F.lit(0).cast("bigint"))
-        (
-            df.select(*cols)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .insertInto(self.table(name))
-        )
+        # Inserts into a catalog table take this mode from the session only.
+        option = "spark.sql.sources.partitionOverwriteMode"
+        before = self.spark.conf.get(option)
+        self.spark.conf.set(option, "dynamic")
+        try:
+            df.select(*cols).write.mode("overwrite").insertInto(self.table(name))
+        finally:
+            self.spark.conf.set(option, before)
 
     def row_counts(self, names=ALL_TABLES) -> DataFrame:
         """``(table_name, row_count)`` for ``names``, one small aggregate per table."""
@@ -166,11 +173,16 @@ def create_warehouse(spark: SparkSession, catalog: WarehouseCatalog, banks: Data
     return catalog.row_counts()
 
 
-def load_days(spark: SparkSession, catalog: WarehouseCatalog, wh: Warehouse, split_root: str) -> DataFrame:
-    """Export the six split tables, read them back by name and replace their days."""
+def load_days(
+    spark: SparkSession, catalog: WarehouseCatalog, wh: Warehouse, split_root: str, days: list[str] | None = None
+) -> DataFrame:
+    """Export the six split tables of ``wh``, read them back by name and
+    replace their days; of ``days``, those without rows are emptied."""
     for name in schemas.DAILY_TABLES:
-        path = export_split(wh, name, split_root)
-        catalog.replace_days(name, read_split(spark, path, name))
+        rows = split_with_day(wh, name)
+        if not rows.isEmpty():
+            rows = zones.on_days(read_split(spark, export_split(wh, name, split_root), name), days)
+        catalog.replace_days(name, rows, days)
     return catalog.row_counts(schemas.DAILY_TABLES)
 
 
@@ -178,13 +190,12 @@ class EmptyTableError(RuntimeError):
     """A loaded warehouse table has no rows."""
 
 
-def check_row_counts(counts: DataFrame) -> DataFrame:
-    """Quality gate: ``passed`` is ``row_count > 0``; raise if any table is empty.
-
-    The counts are materialised once (six rows) and returned as a local frame."""
-    rows = counts.withColumn("passed", F.col("row_count") > 0).collect()
-    failed = [r["table_name"] for r in rows if not r["passed"]]
-    result = counts.sparkSession.createDataFrame(rows, "table_name string, row_count bigint, passed boolean")
+def check_row_counts(counts: DataFrame, path: str) -> DataFrame:
+    """Quality gate: ``passed`` is ``row_count > 0``.  The rows are stored at
+    ``path`` first; then an empty table raises."""
+    counts.withColumn("passed", F.col("row_count") > 0).coalesce(1).write.mode("overwrite").parquet(path)
+    result = counts.sparkSession.read.parquet(path)
+    failed = [r["table_name"] for r in result.where("not passed").collect()]
     if failed:
         raise EmptyTableError(f"empty warehouse tables: {', '.join(failed)}")
     return result
@@ -247,7 +258,7 @@ def load_warehouse_day_job(spark: SparkSession, root: str) -> DataFrame:
 
 def table_row_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Load every landed day, then count and gate the six daily tables."""
-    return check_row_counts(load_warehouse_day_job(spark, root))
+    return check_row_counts(load_warehouse_day_job(spark, root), new_work_dir(spark, "row-counts"))
 
 
 # Credit bureau import.

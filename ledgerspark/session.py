@@ -47,8 +47,4 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, empty folder for one run of one job under the checkpoint root."""
     root = checkpoint_root(spark)
-    return os.path.join(_as_path(root), "ledgerspark", f"{purpose}-{uuid.uuid4().hex}")
-
-
-def _as_path(uri: str) -> str:
-    return uri[len("file:"):] if uri.startswith("file:") else uri
+    return os.path.join(root, "ledgerspark", f"{purpose}-{uuid.uuid4().hex}")

@@ -7,12 +7,32 @@ file holds a contiguous, sorted key range.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerspark.sources import paths
+
+
+def on_days(df: DataFrame, days: Iterable[str] | None) -> DataFrame:
+    """The rows landed on ``days`` (all rows if None); prunes day partitions."""
+    return df if days is None else df.where(F.col("dt").isin([F.lit(d).cast("date") for d in days]))
+
+
+def days_without_rows(df: DataFrame, days: Iterable[str]) -> list[str]:
+    present = {str(r["dt"]) for r in df.select("dt").distinct().collect()}
+    return [d for d in days if str(d) not in present]
+
 
-def overwrite_days(df: DataFrame, path: str, key: str | None = None) -> None:
-    """Replace exactly the ``dt`` partitions present in ``df``; other days stay."""
+def overwrite_days(df: DataFrame, path: str, key: str | None = None, days: Iterable[str] | None = None) -> None:
+    """Replace the ``dt`` partitions present in ``df`` and empty those of
+    ``days`` that have no rows in it; other days stay."""
+    for day in days_without_rows(df, days or ()):
+        partition = f"{path}/dt={day}"
+        if paths.exists(df.sparkSession, partition):
+            df.drop("dt").limit(0).write.mode("overwrite").parquet(partition)
     out = _ordered(df, key)
     (
         out.write.mode("overwrite")

@@ -48,7 +48,19 @@ def test_reload_replaces_days(spark, sf0001):
         assert once[name] == W.split_with_day(wh, name).count()
 
 
-def test_quality_gate_fails_on_empty_table(spark):
+def test_reset_drops_the_rows_too(spark, sf0001):
+    wh = Warehouse(spark, sf0001)
+    cat = W.WarehouseCatalog.fresh(spark)
+    W.create_warehouse(spark, cat, wh.banks, wh.purposes)
+    cat.drop()
+    cat.create()
+    assert all(r.row_count == 0 for r in cat.row_counts().collect())
+
+
+def test_quality_gate_stores_the_counts_and_fails_on_an_empty_table(spark, tmp_path):
     counts = spark.createDataFrame([("loan", 3), ("accountinfo", 0)], "table_name string, row_count bigint")
     with pytest.raises(W.EmptyTableError):
-        W.check_row_counts(counts)
+        W.check_row_counts(counts, str(tmp_path / "counts"))
+    assert {r.table_name: r.passed for r in spark.read.parquet(str(tmp_path / "counts")).collect()} == {
+        "loan": True, "accountinfo": False,
+    }
