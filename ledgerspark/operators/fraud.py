@@ -3,23 +3,25 @@
 A fitted fraud model is one MLlib ``PipelineModel``, saved and loaded as a
 single artefact, so the scaler can never drift away from the classifier:
 
-====== =============== ==========================================================
-stage  kind            what it does
-====== =============== ==========================================================
-encode SQLTransformer  ``method``/``type`` to one indicator per training value
-scale  SQLTransformer  ``(x - train mean) / train population deviation``
-vector VectorAssembler the scaled inputs, in the model's input order
-model  tree ensemble   decision tree, random forest or gradient-boosted trees
-finish SQLTransformer  integer ``prediction``; NULL when an input is NULL
-====== =============== ==========================================================
-
-The statistics and vocabularies are computed by one aggregate over the
-training split (a result of a few dozen numbers), then written into the
-transformers' SQL as literals; fitting and scoring stay distributed in MLlib.
+======= =============== =========================================================
+stage   kind            what it does
+======= =============== =========================================================
+index   StringIndexer   ``method``/``type`` to the training value's number
+scale   SQLTransformer  numbers as ``(x - train mean) / train population deviation``
+encode  OneHotEncoder   one indicator per training value, all zeros for others
+join    VectorAssembler the indicators in one vector
+even    StandardScaler  the indicators scaled by their train statistics
+vector  VectorAssembler numbers, then indicators
+model   tree ensemble   decision tree, random forest or gradient-boosted trees
+finish  SQLTransformer  integer ``prediction``; NULL when a number is NULL
+======= =============== =========================================================
+
+Fitting and scoring stay distributed in MLlib, for any number of methods and
+purposes.
 
 Stored transfers and stream messages are scored from their 21-value feature
-vector (``fraud_features``).  Its entries are mapped to the model's inputs by
-name, so a model trained on any subset of methods and purposes still applies.
+vector (``fraud_features``).  Its indicators are turned back into the method
+and purpose they stand for, so a model trained on any set of them applies.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ from pyspark.ml.classification import (
     GBTClassifier,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -87,23 +89,6 @@ def indicator_name(column: str, value: str) -> str:
     return f"{column}={value}"
 
 
-def _vocabulary(df: DataFrame, column: str) -> list[str]:
-    """Sorted distinct non-NULL values of a categorical column.  Each becomes
-    a model input, so the model itself is as large as this list."""
-    return sorted(r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().collect())
-
-
-def _encoder(vocab: dict[str, list[str]]) -> tuple[SQLTransformer, list[str]]:
-    parts, names = [], []
-    for column, values in vocab.items():
-        for v in values:
-            name = indicator_name(column, v)
-            names.append(name)
-            parts.append(f"IF({_ident(column)} <=> {_string(v)}, 1.0D, 0.0D) AS {_ident(name)}")
-    select = ", ".join(["*"] + parts)
-    return SQLTransformer(statement=f"SELECT {select} FROM __THIS__"), names
-
-
 def _scaler(inputs: list[str], stats: dict[str, tuple[float, float]]) -> SQLTransformer:
     parts = []
     for name in inputs:
@@ -133,8 +118,9 @@ def _train_stats(encoded: DataFrame, inputs: list[str]) -> dict[str, tuple[float
 
 
 def model_inputs(model: PipelineModel) -> list[str]:
-    """The unscaled input names of a fitted model, in vector order."""
-    return [c[2:] for c in model.stages[2].getInputCols()]
+    """Names of a fitted model's inputs, in vector order."""
+    values = zip(CATEGORICAL, model.stages[0].labelsArray)
+    return [*NUMBERS, *(indicator_name(c, v) for c, own in values for v in own)]
 
 
 def fit_fraud_model(train: DataFrame, kind: str = "decision_tree", seed: int = 0) -> PipelineModel:
@@ -142,14 +128,19 @@ def fit_fraud_model(train: DataFrame, kind: str = "decision_tree", seed: int = 0
 
     Rows with a NULL numeric input are left out of the statistics' rows and
     of fitting; an unseen or NULL category encodes as all zeros."""
-    vocab = {c: _vocabulary(train, c) for c in CATEGORICAL}
-    encode, indicators = _encoder(vocab)
-    inputs = list(NUMBERS) + indicators
     complete = train.where(" AND ".join(f"{c} IS NOT NULL" for c in NUMBERS))
-    encoded = encode.transform(complete)
-    scale = _scaler(inputs, _train_stats(encoded, inputs))
-    vector = VectorAssembler(inputCols=["z:" + n for n in inputs], outputCol="_vector", handleInvalid="keep")
-    pipeline = Pipeline(stages=[encode, scale, vector, _classifier(kind, seed), SQLTransformer(statement=FINISH_SQL)])
+    numbers = list(NUMBERS)
+    indexed, flags = [f"_index_{c}" for c in CATEGORICAL], [f"_flags_{c}" for c in CATEGORICAL]
+    pipeline = Pipeline(stages=[
+        StringIndexer(inputCols=list(CATEGORICAL), outputCols=indexed, handleInvalid="keep", stringOrderType="alphabetAsc"),
+        _scaler(numbers, _train_stats(complete, numbers)),
+        OneHotEncoder(inputCols=indexed, outputCols=flags),  # drops the last index, that of unknown values
+        VectorAssembler(inputCols=flags, outputCol="_flags"),
+        StandardScaler(inputCol="_flags", outputCol="_indicators", withMean=True),
+        VectorAssembler(inputCols=["z:" + n for n in numbers] + ["_indicators"], outputCol="_vector", handleInvalid="keep"),
+        _classifier(kind, seed),
+        SQLTransformer(statement=FINISH_SQL),
+    ])
     return pipeline.fit(complete.withColumn(LABEL, F.col(LABEL).cast("double")))
 
 
@@ -205,28 +196,22 @@ def purpose_names(purposes: DataFrame) -> dict[int, str]:
     return {r["typeID"]: r["name"] for r in rows}
 
 
-def feature_names(names_by_id: dict[int, str]) -> list[str]:
-    """Model input name of each entry of the 21-value vector."""
-    return (
-        list(NUMBERS)
-        + [indicator_name("method", m) for m in METHODS]
-        + [indicator_name("type", names_by_id.get(t, f"typeID {t}")) for t in PURPOSE_IDS]
-    )
+def score_features(model: PipelineModel, features: DataFrame, names_by_id: dict[int, str]) -> DataFrame:
+    """Score ``(key..., features)`` rows by the numbers of their vector and the
+    method and purpose its indicators stand for.  Adds ``prediction``."""
 
+    def named(values: list[str], start: int) -> Column:
+        at = F.array_position(F.slice("features", start + 1, len(values)), F.lit(1.0))
+        return F.when(at > 0, F.array(*map(F.lit, values))[at.cast("int") - 1])
 
-def score_features(model: PipelineModel, features: DataFrame, names_by_id: dict[int, str]) -> DataFrame:
-    """Score ``(key..., features)`` rows: every model input takes the vector
-    entry of the same name, or 0 when the vector has none (an indicator of a
-    value the vector does not know).  Adds ``prediction``."""
-    by_name = {n: i for i, n in enumerate(feature_names(names_by_id))}
-    inputs = model_inputs(model)
+    purposes = [names_by_id.get(t, f"typeID {t}") for t in PURPOSE_IDS]
+    inputs = {n: F.col("features")[i] for i, n in enumerate(NUMBERS)}
+    inputs |= {"method": named(list(METHODS), len(NUMBERS)), "type": named(purposes, len(NUMBERS) + len(METHODS))}
     keys = [c for c in features.columns if c != "features"]
     # Key columns that share a name with a model input are carried aside.
     carried = {k: (f"_key:{k}" if k in inputs else k) for k in keys}
-    named = [(F.col("features")[by_name[n]] if n in by_name else F.lit(0.0)).alias(n) for n in inputs]
-    prepared = features.select(*[F.col(k).alias(carried[k]) for k in keys], *named)
-    scoring = PipelineModel(stages=model.stages[1:])
-    out = scoring.transform(prepared)
+    prepared = features.select(*[F.col(k).alias(carried[k]) for k in keys], *(c.alias(n) for n, c in inputs.items()))
+    out = model.transform(prepared)
     return out.select(*[F.col(f"`{carried[k]}`").alias(k) for k in keys], "prediction")
 
 

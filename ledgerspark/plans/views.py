@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerspark.operators import changes, curate, split
 from ledgerspark.session import use_utc
@@ -75,6 +76,14 @@ class Warehouse:
     def moneytransaction(self) -> DataFrame:
         return split.split_moneytransaction(self.curated_transactions, self.purposes)
 
+    def transfers_since(self, start: str, end: str | None = None) -> DataFrame:
+        """Warehouse transfers created from day ``start`` until before day
+        ``end``; filtered on the landed column, so the range reaches the scan."""
+        feed = self.t.transaction_feed.where(F.col("createDate") >= F.lit(start).cast("timestamp_ntz"))
+        if end is not None:
+            feed = feed.where(F.col("createDate") < F.lit(end).cast("timestamp_ntz"))
+        return split.split_moneytransaction(curate.curate_transactions(feed), self.purposes)
+
     @cached_property
     def loan_changes(self) -> DataFrame:
         return changes.daily_loan_changes(self.t.change_log)
