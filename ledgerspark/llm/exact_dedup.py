@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ledgerspark.llm.tables import SPACE, read, small_side, stored, without_ids
 
 _FLUSH = 1_000_000  # fingerprints a task holds before it writes a filter
+_BLOCK = 1_000_000  # fingerprints in a block of the merged filter, about
 
 
 def normalised(text: Column | str) -> Column:
@@ -50,14 +51,14 @@ def repeated_fingerprints(prints: DataFrame, quotient_bits: int) -> DataFrame:
                 pa.array([counts[a:b].tobytes() for a, b in spans], pa.binary()),
             ], names=["block", "remainders", "counts"])
 
-        values, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+        held, size = [np.empty(0, np.uint64)], 0
         for batch in batches:
-            new = batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
-            values, counts = counted(np.concatenate([values, new]), np.concatenate([counts, np.ones(len(new), np.int64)]))
-            if len(values) >= _FLUSH:
-                yield blocks(values, counts)
-                values, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
-        yield blocks(values, counts)
+            held.append(batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64))
+            size += len(held[-1])
+            if size >= _FLUSH:
+                yield blocks(*counted(np.concatenate(held), np.ones(size, np.int64)))
+                held, size = [np.empty(0, np.uint64)], 0
+        yield blocks(*counted(np.concatenate(held), np.ones(size, np.int64)))
 
     def merge(parts: pd.DataFrame) -> pd.DataFrame:
         values, counts = counted(
@@ -78,7 +79,7 @@ def duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Data
     texts = docs.select(key, normalised(text).alias("_text")).withColumn("fingerprint", F.xxhash64("_text"))
     digest = F.sha2("_text", 256).alias("text_sha256")
     rows = stored(texts.select(key, "fingerprint", digest))
-    blocks = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = max(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows.count() // _BLOCK)
     repeated = stored(repeated_fingerprints(rows, blocks.bit_length()))
     # Grouping by the text itself compares bytes; each task first merges its own equal texts.
     groups = (
