@@ -12,7 +12,6 @@
 
 from __future__ import annotations
 
-import sys
 import unicodedata
 from functools import lru_cache
 
@@ -82,22 +81,9 @@ def full_name(first: Column | str, middle: Column | str, last: Column | str) ->
     return F.concat_ws(" ", _col(first), _col(middle), _col(last))
 
 
-def fold_py(s: str | None) -> str | None:
-    """Python twin of :func:`fold`, for small driver-side vocabularies."""
-    if s is None:
-        return None
-    s = "".join(EXTRA_FOLDS.get(ch, ch) for ch in s)
-    d = unicodedata.normalize("NFD", s)
-    return "".join(ch for ch in d if not unicodedata.category(ch).startswith("M"))
-
-
 def _regex_literal(s: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?()[]{}|\-" else ch for ch in s)
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
-
-
-if sys.maxunicode < 0xFFFF:  # pragma: no cover - narrow builds do not exist on CPython 3
-    raise ImportError("ledgerspark needs a wide Unicode build")

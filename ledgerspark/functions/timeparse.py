@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 WALL_FORMAT = "yyyy-MM-dd HH:mm:ss"
 ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
-DAY_KEY_FORMAT = "dd_MM_yyyy"
 
 
 def to_seconds(c: Column) -> Column:
@@ -29,13 +28,3 @@ def parse_date(c: Column, fmt: str = "yyyy-MM-dd") -> Column:
 def utc_seconds_local(c: Column) -> Column:
     """A UTC instant as its UTC wall time in whole seconds."""
     return F.date_trunc("second", c).cast("timestamp_ntz")
-
-
-def day_key(c: Column) -> Column:
-    """The ``dd_MM_yyyy`` day key used in file names."""
-    return F.date_format(c, DAY_KEY_FORMAT)
-
-
-def previous_day(run_date: Column) -> Column:
-    """The business day a run processes: the day before the run date."""
-    return F.date_sub(run_date, 1)

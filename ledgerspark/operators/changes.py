@@ -49,10 +49,8 @@ def decode_loan_updates(change_log: DataFrame) -> DataFrame:
 
 
 def daily_loan_changes(change_log: DataFrame) -> DataFrame:
-    """Every loan update with its decoded fields and branch label.
-
-    A daily run selects one UTC day of ``changed_at`` with
-    :func:`changes_of_day`; the labelling does not depend on the day."""
+    """Every loan update with its decoded fields and branch label, which does
+    not depend on the days selected."""
     d = decode_loan_updates(change_log)
     old_expire = timeparse.parse_local(F.col("old.expire"), timeparse.ISO_FORMAT)
     change_day = F.to_date(F.col("changed_at"))
@@ -76,12 +74,6 @@ def daily_loan_changes(change_log: DataFrame) -> DataFrame:
     )
 
 
-def changes_of_day(changes: DataFrame, day: str) -> DataFrame:
-    """The changes captured on one UTC day (a range filter on ``changed_at``)."""
-    start = F.to_timestamp(F.lit(day))
-    return changes.where((F.col("changed_at") >= start) & (F.col("changed_at") < start + F.expr("INTERVAL 1 DAY")))
-
-
 def latest_per_branch(changes: DataFrame, branch: str) -> DataFrame:
     """The latest change of one branch per loan, by ``changed_at`` then ``id``."""
     c = changes.where(F.col("branch") == branch)

@@ -142,8 +142,9 @@ def _primary_key(rules: TableRules, rows: DataFrame) -> DataFrame:
 
 def _foreign_key(column: str, rows: DataFrame, keys: DataFrame, normalise) -> DataFrame:
     refs = rows.select(normalise(F.col(column)).alias("_ref")).where(F.col("_ref").isNotNull())
-    missing = refs.join(keys, "_ref", "left_anti")
-    return missing.agg(F.count(F.lit(1)).alias("violations")).select(
+    counts = refs.groupBy("_ref").agg(F.count(F.lit(1)).alias("_n"))  # a hot key becomes one row
+    missing = counts.join(keys, "_ref", "left_anti")
+    return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("violations")).select(
         F.lit("foreign key").alias("rule"), F.lit(column).alias("column_name"), "violations"
     )
 

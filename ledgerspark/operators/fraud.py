@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 from ledgerspark.functions import text
 from ledgerspark.operators import profile
 from ledgerspark.plans.views import Warehouse
-from ledgerspark.session import checkpoint_root, new_work_dir, use_utc
+from ledgerspark.session import new_work_dir, use_utc
 
 NUMBERS = ("amount", "surplus", "year", "month", "day", "hour", "minute")
 CATEGORICAL = ("method", "type")
@@ -330,15 +330,8 @@ def _train_rows(split_df: DataFrame) -> DataFrame:
     return split_df.where(F.col("split") == "train").select(*TRAINING_COLUMNS)
 
 
-def _split(spark: SparkSession, root: str) -> DataFrame:
-    """The seeded split, materialised once (in the shared checkpoint folder)
-    so every model reads the same rows."""
-    checkpoint_root(spark)
-    return profile.fraud_split(spark, root).checkpoint()
-
-
 def _fit_and_predict(spark: SparkSession, root: str, kind: str) -> DataFrame:
-    split_df = _split(spark, root)
+    split_df = profile.stored_split(spark, root)
     model = fit_fraud_model(_train_rows(split_df), kind)
     return predict(model, _test_rows(split_df))
 
@@ -373,7 +366,7 @@ def classification_report_job(spark: SparkSession, root: str) -> DataFrame:
 def model_roundtrip_job(spark: SparkSession, root: str) -> DataFrame:
     """Save the fitted scaler and tree as one artefact, load it back in a new
     session, and predict the test split with both."""
-    split_df = _split(spark, root)
+    split_df = profile.stored_split(spark, root)
     model = fit_fraud_model(_train_rows(split_df), "decision_tree")
     path = os.path.join(new_work_dir(spark, "fraud-model"), "model")
     save_model(model, path)
@@ -390,7 +383,7 @@ def model_roundtrip_job(spark: SparkSession, root: str) -> DataFrame:
 
 def served_model(spark: SparkSession, root: str) -> PipelineModel:
     """The served fraud model: the decision tree fitted on the training split."""
-    return fit_fraud_model(_train_rows(_split(spark, root)), "decision_tree")
+    return fit_fraud_model(_train_rows(profile.stored_split(spark, root)), "decision_tree")
 
 
 def fraud_features_job(spark: SparkSession, root: str) -> DataFrame:
@@ -412,7 +405,7 @@ def train_fraud_models_job(spark: SparkSession, root: str) -> DataFrame:
     candidates on train, score train and test, and store the served tree."""
     use_utc(spark)
     work = new_work_dir(spark, "fraud-training")
-    split_df = _split(spark, root)
+    split_df = profile.stored_split(spark, root)
     profiles = {
         "numeric_summary": profile.numeric_summary(split_df),
         "category_counts": profile.category_counts(split_df),

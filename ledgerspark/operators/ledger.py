@@ -16,7 +16,7 @@ from ledgerspark.functions import money, sequence, text
 from ledgerspark.operators import warehouse_sql as W
 from ledgerspark.operators.reports import first_account_rows
 from ledgerspark.plans.views import Warehouse
-from ledgerspark.session import new_work_dir, use_utc
+from ledgerspark.session import new_work_dir, stored, use_utc
 from ledgerspark.sources.tables import read_table
 
 STATEMENT_ROWS = 7
@@ -173,16 +173,16 @@ def post_transfers(requests: DataFrame, account_feed: DataFrame, banks: DataFram
     one = one.withColumn("fromBankAccount", text.strip("fromBankAccount")).withColumn(
         "toBankAccount", text.strip("toBankAccount")
     ).withColumnRenamed("surplus", "requested_surplus").withColumnRenamed("status", "requested_status").drop("fees")
-    accts = feed_accounts(account_feed, banks)
+    accts = stored(feed_accounts(account_feed, banks))
     sender = accts.select(F.col("accountPayID").alias("fromBankAccount"), F.lit(True).alias("_sender"))
     payee = accts.select(F.col("accountPayID").alias("toBankAccount"), F.col("bankAlias").alias("_payee_bank"), F.lit(True).alias("_payee"))
     j = one.join(sender, "fromBankAccount", "left").join(payee, "toBankAccount", "left")
     payee_ok = F.coalesce(F.col("_payee") & (F.col("_payee_bank") == F.col("toBankType")), F.lit(False))
     reason = F.when(F.col("_sender").isNull(), F.lit("unknown sender")).when(~payee_ok, F.lit("unknown payee"))
     decided = j.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
-    decided = decided.withColumn(
+    decided = stored(decided.withColumn(
         "fees", F.when(F.col("accepted"), money.transfer_fee(F.col("amount")))
-    ).drop("_sender", "_payee", "_payee_bank")
+    ).drop("_sender", "_payee", "_payee_bank"))
     posted = decided.where("accepted")
     legs = transfer_deltas(posted)
     bal = sequence.running_total(

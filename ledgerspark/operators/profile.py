@@ -10,18 +10,21 @@ partial aggregates.  Nothing collects the values of a group into one task:
 * exact quartiles are found by distributed selection (``exact_ranks``):
   equal-width bin counts narrow each wanted rank to a value range until the
   range is small, and only that range is sorted;
-* kernel densities evaluate the 200-point grid inside each task and reduce
-  with a partial ``sum``, so the value x grid product is never shuffled.
+* kernel densities evaluate the 200-point grid inside each task and add the
+  grids up as vectors, so only one vector per group and task is shuffled.
 """
 
 from __future__ import annotations
 
 import math
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.rowtext import seeded_hash
+from ledgerspark.session import stored
 from ledgerspark.sources.tables import read_table
 
 NUMERIC = ("amount", "surplus", "year", "month", "day", "hour", "minute", "isFraud")
@@ -35,16 +38,17 @@ TEST_SHARE_TENTHS = 3  # 30% of each label is held out
 # Seeded stratified split.
 
 
-def stratified_split(df: DataFrame, label: str = LABEL, seed: int = 0) -> DataFrame:
+def stratified_split(df: DataFrame, label: str = LABEL, seed: int = 0, hashed: list[str] | None = None) -> DataFrame:
     """Add ``split``: per label, the first round-half-up(0.3 n) rows in seeded
-    hash order are 'test', the rest 'train'.
+    hash order are 'test', the rest 'train'.  The hash covers the columns
+    ``hashed``, by default all.
 
     Rows are bucketed by the hash's leading 20 bits.  Bucket counts (a tiny,
     partially aggregated table) locate, per label, the bucket that holds the
     cut and how many of its rows fall before it; rows of other buckets are
     labelled by comparison alone, and only that bucket is ranked."""
     cols = df.columns
-    d = df.withColumn("_h", seeded_hash(df, seed, cols)).withColumn(
+    d = df.withColumn("_h", seeded_hash(df, seed, hashed or cols)).withColumn(
         "_b", F.conv(F.substring("_h", 1, 5), 16, 10).cast("int")
     )
     counts = d.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_c"))
@@ -86,6 +90,11 @@ def fraud_split(spark: SparkSession, root: str) -> DataFrame:
     return stratified_split(read_table(spark, root, "fraud_training"))
 
 
+def stored_split(spark: SparkSession, root: str) -> DataFrame:
+    """The split computed once, for work that reads it several times."""
+    return stored(fraud_split(spark, root))
+
+
 # Long views.
 
 
@@ -288,10 +297,11 @@ def density_curves(split_df: DataFrame, columns=SPREAD, points: int = 200) -> Da
     kernel = F.expr(
         f"transform(sequence(0, {points - 1}), i -> exp(-pow((lo + i * ((hi - lo) / {points - 1}) - value) / h, 2) / 2))"
     )
+    # Whole grids are added up as vectors, so a value never becomes 200 rows.
     sums = (
-        j.select("split", "column", F.posexplode(kernel).alias("i", "kv"))
-        .groupBy("split", "column", "i")
-        .agg(F.sum("kv").alias("ks"))
+        j.groupBy("split", "column")
+        .agg(Summarizer.sum(array_to_vector(kernel)).alias("ks"))
+        .select("split", "column", F.posexplode(vector_to_array("ks")).alias("i", "ks"))
     )
     grid = rng.select("split", "column", "n", "lo", "hi", "h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
     out = grid.join(sums, ["split", "column", "i"], "left")
@@ -328,17 +338,19 @@ def correlation_matrix(split_df: DataFrame, columns=NUMERIC, split: str = "train
     """Pearson correlation of every ordered column pair, pairwise complete, two decimals."""
     d = split_df.where(F.col("split") == split).select(*[F.col(c).cast("double").alias(c) for c in columns])
     exprs = []
-    for a in columns:
-        for b in columns:
+    for i, a in enumerate(columns):
+        for b in columns[i:]:
             both = F.col(a).isNotNull() & F.col(b).isNotNull()
             xa = F.when(both, F.col(a))
             xb = F.when(both, F.col(b))
-            r = F.try_divide(F.covar_samp(xa, xb), F.stddev_samp(xa) * F.stddev_samp(xb))
-            exprs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r")))
-    one = d.agg(F.array(*exprs).alias("m"))
-    return one.select(F.inline("m")).select(
-        "col_a", "col_b", F.round(F.col("r"), 2).cast("double").alias("corr")
-    )
+            r = F.round(F.try_divide(F.covar_samp(xa, xb), F.stddev_samp(xa) * F.stddev_samp(xb)), 2)
+            exprs.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), r.cast("double").alias("corr")))
+    half = d.agg(F.array(*exprs).alias("m")).select(F.inline("m"))
+    mirrored = F.array_distinct(F.array(
+        F.struct(F.col("a").alias("col_a"), F.col("b").alias("col_b")),
+        F.struct(F.col("b").alias("col_a"), F.col("a").alias("col_b")),
+    ))
+    return half.select(F.inline(mirrored), "corr")
 
 
 def fraud_rate_crosstabs(split_df: DataFrame, features=CROSSTAB_FEATURES, split: str = "test") -> DataFrame:
@@ -396,7 +408,7 @@ def stratified_split_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def numeric_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    return numeric_summary(fraud_split(spark, root))
+    return numeric_summary(stored_split(spark, root))
 
 
 def approx_quartiles_job(spark: SparkSession, root: str) -> DataFrame:
@@ -408,11 +420,11 @@ def category_counts_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def histograms_job(spark: SparkSession, root: str) -> DataFrame:
-    return histograms(fraud_split(spark, root))
+    return histograms(stored_split(spark, root))
 
 
 def density_curves_job(spark: SparkSession, root: str) -> DataFrame:
-    return density_curves(fraud_split(spark, root))
+    return density_curves(stored_split(spark, root))
 
 
 def column_skewness_job(spark: SparkSession, root: str) -> DataFrame:

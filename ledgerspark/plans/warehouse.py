@@ -130,14 +130,19 @@ class WarehouseCatalog:
         new = rows.select(*cols).join(self.read(name).select(key), key, "left_anti")
         new.write.insertInto(self.table(name))
 
+    def replace_day(self, name: str, df: DataFrame, day: str) -> None:
+        """Replace the partition of one day by the rows of ``df``, even by none."""
+        columns = ", ".join(f"`{c}`" for c in self.read(name).columns if c != "dt")
+        self.spark.sql(
+            f"INSERT OVERWRITE TABLE {self.table(name)} PARTITION (dt = DATE '{day}') SELECT {columns} FROM {{rows}}", rows=df
+        )
+
     def replace_days(self, name: str, df: DataFrame, days: list[str] | None = None) -> None:
         """Replace the ``dt`` partitions present in ``df`` and empty those of
         ``days`` that have no rows in it; other days stay."""
-        for day in zones.days_without_rows(df, days or ()):
-            none = ", ".join(
-                f"CAST(NULL AS {f.dataType.simpleString()})" for f in self.read(name).schema if f.name != "dt"
-            )
-            self.spark.sql(f"INSERT OVERWRITE TABLE {self.table(name)} PARTITION (dt = DATE '{day}') SELECT {none} WHERE false")
+        if days:
+            for day in zones.days_without_rows(df, days):
+                self.replace_day(name, self.read(name).limit(0), day)
         cols = self.read(name).columns
         missing = [c for c in cols if c not in df.columns]
         if missing == ["changeID"]:
@@ -261,31 +266,38 @@ def table_row_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return check_row_counts(load_warehouse_day_job(spark, root), new_work_dir(spark, "row-counts"))
 
 
-# Credit bureau import.
+# Imports from header CSV.
 
 
-def read_credit_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Credit records from header CSV (columns in any order, an empty field
-    for NULL), typed as the warehouse table, and the per-column count of
-    rejected fields: text present that does not parse as the column's type."""
-    schema = schemas.WAREHOUSE["credithistory"]
-    as_text = StructType([StructField(f.name, StringType()) for f in schema.fields])
+def read_typed_csv(spark: SparkSession, path: str, table: str) -> tuple[DataFrame, DataFrame]:
+    """Records from header CSV (columns in any order, an empty field for NULL),
+    typed as the warehouse table, and the per-column count of rejected fields:
+    text present that does not parse as the column's type."""
+    fields = split_columns(table).fields
+    as_text = StructType([StructField(f.name, StringType()) for f in fields])
     text = csvio.read_csv_by_name(spark, path, as_text, extra=(), null_value="")
-    typed = text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
-    names = [f.name for f in schema.fields]
+    text = text.select(*[F.nullif(F.col(f.name), F.lit("")).alias(f.name) for f in fields])
+    typed = {f.name: F.col(f.name).try_cast(f.dataType) for f in fields}
     rejects = text.select(
-        *[
-            F.count_if(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull()).alias(f.name)
-            for f in schema.fields
-        ]
-    ).unpivot([], names, "column", "rejected")
-    return typed, rejects
+        *[F.count_if(F.col(c).isNotNull() & value.isNull()).alias(c) for c, value in typed.items()]
+    ).unpivot([], list(typed), "column", "rejected")
+    return text.select(*[value.alias(c) for c, value in typed.items()]), rejects
 
 
 def import_credit_csv(spark: SparkSession, catalog: WarehouseCatalog, path: str) -> DataFrame:
     """Load credit records from header CSV into the warehouse's credithistory
     table (new citizens only) and return the per-column reject counts."""
-    typed, rejects = read_credit_csv(spark, path)
+    typed, rejects = read_typed_csv(spark, path, "credithistory")
     catalog.create()
     catalog.seed("credithistory", typed)
     return rejects
+
+
+def import_transfer_history(spark: SparkSession, catalog: WarehouseCatalog, path: str, day: str) -> DataFrame:
+    """Load historical transfers from header CSV into the warehouse's
+    moneytransaction table, as landed on ``day``, and return the per-column
+    reject counts.  A second import of the day replaces the first."""
+    typed, rejects = read_typed_csv(spark, path, "moneytransaction")
+    catalog.create()
+    catalog.replace_day("moneytransaction", typed, day)
+    return rejects

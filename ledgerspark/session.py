@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # The data's TIMESTAMP columns are UTC instants and every report uses UTC days.
 SESSION_TIME_ZONE = "UTC"
@@ -48,3 +48,10 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, empty folder for one run of one job under the checkpoint root."""
     root = checkpoint_root(spark)
     return os.path.join(root, "ledgerspark", f"{purpose}-{uuid.uuid4().hex}")
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the shared checkpoint folder, for plans that
+    read it several times."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()

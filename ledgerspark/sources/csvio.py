@@ -42,7 +42,37 @@ def read_csv_by_name(
     strict: bool = True,
 ) -> DataFrame:
     """Read header CSV as text and bind every declared column by its header name."""
-    raw = (
+    raw = _read_text(spark, path, null_value)
+    present = set(raw.columns)
+    missing = [f.name for f in schema.fields if f.name not in present]
+    if missing:
+        raise ValueError(f"CSV at {path} lacks columns {missing}")
+    cols: list[Column] = [_typed(F.col(f.name), f.dataType.simpleString(), strict).alias(f.name) for f in schema.fields]
+    cols += [F.col(c) for c in extra if c in present]
+    return raw.select(*cols)
+
+
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Header CSV whose column types follow from all its values.
+
+    A column is ``int`` if every non-empty value is plain digits, with at most
+    a leading minus, that fit 32 bits; else ``double`` if every one is a
+    number; else ``string``, with the text unchanged.  Empty text is NULL."""
+    raw = _read_text(spark, path, "")
+    text = raw.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in raw.columns])
+    fits = []
+    for i, c in enumerate(text.columns):
+        value = F.col(f"`{c}`")
+        whole = value.rlike(r"^-?[0-9]+$") & value.try_cast("int").isNotNull()
+        number = value.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$|^(NaN|[+-]?Infinity)$")
+        fits += [F.count_if(value.isNotNull() & ~fit).alias(f"{k}{i}") for k, fit in (("i", whole), ("d", number))]
+    other = text.agg(*fits).first()
+    kinds = ["int" if not other[f"i{i}"] else "double" if not other[f"d{i}"] else "string" for i in range(len(text.columns))]
+    return text.select(*[F.col(f"`{c}`").cast(k).alias(c) for c, k in zip(text.columns, kinds)])
+
+
+def _read_text(spark: SparkSession, path: str, null_value: str) -> DataFrame:
+    return (
         spark.read.option("header", True)
         .option("nullValue", null_value)
         .option("escape", '"')
@@ -52,13 +82,6 @@ def read_csv_by_name(
         .option("inferSchema", False)
         .csv(path)
     )
-    present = set(raw.columns)
-    missing = [f.name for f in schema.fields if f.name not in present]
-    if missing:
-        raise ValueError(f"CSV at {path} lacks columns {missing}")
-    cols: list[Column] = [_typed(F.col(f.name), f.dataType.simpleString(), strict).alias(f.name) for f in schema.fields]
-    cols += [F.col(c) for c in extra if c in present]
-    return raw.select(*cols)
 
 
 def _typed(c: Column, type_name: str, strict: bool) -> Column:

@@ -110,12 +110,40 @@ def test_density_integrates_to_about_one(both):
             assert 0.5 < area < 1.01
 
 
-def test_correlation_is_symmetric(both):
-    got, _ = both
+def test_density_matches_brute_force(spark):
+    values = [1.0, 2.0, 4.0, 8.0, 9.0]
+    df = spark.createDataFrame([("train", v, -v) for v in values], "split string, amount double, surplus double")
+    x = np.array(values)
+    h = x.std(ddof=1) * len(x) ** -0.2
+    for r in P.density_curves(df).where("column = 'amount'").collect():
+        at = 1 + r.i * 8 / 199
+        want = np.exp(-(((at - x) / h) ** 2) / 2).sum() / (len(x) * h * np.sqrt(2 * np.pi))
+        assert abs(r.x - at) < 1e-9 and abs(r.density - want) < 1e-9
+
+
+def test_correlation_matches_pandas(both):
+    got, want = both
+    train = want[want.split == "train"][list(P.NUMERIC)].astype(float)
+    exact = train.corr(min_periods=2)
     out = {(r.col_a, r.col_b): r.corr for r in P.correlation_matrix(got).collect()}
-    assert len(out) == 64
+    assert set(out) == {(a, b) for a in P.NUMERIC for b in P.NUMERIC}
     for (a, b), v in out.items():
-        assert v == out[(b, a)]
+        assert (v is None) == bool(np.isnan(exact.loc[a, b])) and (v is None or abs(v - exact.loc[a, b]) < 0.0051)
+
+
+def test_category_counts_and_fraud_shares(both):
+    got, want = both
+    counts = {(r.split, r.column, r.value): r["count"] for r in P.category_counts(got).collect()}
+    expected = {}
+    for c in P.CATEGORIES:
+        for (s, v), n in want.dropna(subset=[c]).groupby(["split", c]).size().items():
+            expected[s, c, v if isinstance(v, str) else str(int(v))] = n
+    assert counts == expected
+    test = want[(want.split == "test") & want.method.notna()]
+    shares = {r.value: (r["count"], r.fraud_share) for r in P.fraud_rate_crosstabs(got).where("feature = 'method'").collect()}
+    assert set(shares) == set(test.method)
+    for method, rows in test.groupby("method"):
+        assert shares[method][0] == len(rows) and abs(shares[method][1] - (rows.isFraud == 1).mean()) < 1e-12
 
 
 def test_duplicates_and_nulls(both):
