@@ -6,12 +6,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerspark.operators import fraud
+from ledgerspark.operators import fraud, profile
 
 
 @pytest.fixture(scope="module")
 def split_df(spark, sf001):
-    return fraud._split(spark, sf001)
+    return profile.stored_split(spark, sf001)
 
 
 @pytest.fixture(scope="module")
