@@ -142,7 +142,7 @@ class WarehouseCatalog:
         ``days`` that have no rows in it; other days stay."""
         if days:
             for day in zones.days_without_rows(df, days):
-                self.replace_day(name, self.read(name).limit(0), day)
+                self.replace_day(name, self.spark.createDataFrame([], self.read(name).schema), day)
         cols = self.read(name).columns
         missing = [c for c in cols if c not in df.columns]
         if missing == ["changeID"]:
