@@ -20,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ PIECES = "start bigint, length bigint, ids binary, doc_tokens bigint, sequence_i
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+_LONG_SPACE = regex.compile(r"\p{White_Space}{10000,}")
 
 
 @lru_cache(maxsize=2)
@@ -44,7 +46,23 @@ def byte_bpe(folder: str) -> Callable[[str], list[int]]:
     with open(os.path.join(folder, RANKS_FILE), "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
     coder = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
-    return lambda text: coder.encode(text, allowed_special="all")
+    one_word = tiktoken.Encoding("unsplit", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> list[int]:
+        try:
+            return coder.encode(text, allowed_special="all")
+        except ValueError:  # the split pattern gives up on about a million white-space characters in a row
+            pass
+        ids, at = [], 0
+        for run in _LONG_SPACE.finditer(text):
+            # A run is one word, but its last character goes with the text after it.
+            stop = run.end() - (run.end() < len(text) and not text.startswith(tuple(SPECIAL_TOKENS), run.end()))
+            ids += coder.encode(text[at : run.start()], allowed_special="all")
+            ids += one_word.encode_ordinary(text[run.start() : stop])
+            at = stop
+        return ids + coder.encode(text[at:], allowed_special="all")
+
+    return encode
 
 
 def piece_cost(tokens: int) -> float:
