@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from functools import lru_cache
 
 import pandas as pd
@@ -87,6 +88,7 @@ def blocks(page: str) -> list[tuple[str, list[float]]]:
     text: list[str] = []
     linked: list[str] = []
     open_: list[tuple[str, int]] = [("", 0)]  # containers: 1 furniture, 2 content
+    depth: Counter[str] = Counter()  # open containers by name
     link = heading = False
 
     def close() -> None:
@@ -122,13 +124,16 @@ def blocks(page: str) -> list[tuple[str, list[float]]]:
         link = False
         if name in _CONTAINER:
             if ends:
-                depth = next((i for i in range(len(open_) - 1, 0, -1) if open_[i][0] == name), None)
-                if depth:
-                    del open_[depth:]
+                while depth[name]:  # up to the innermost one of that name
+                    last = open_.pop()[0]
+                    depth[last] -= 1
+                    if last == name:
+                        break
             else:
                 named = " ".join(x for g in _NAMED.findall(attributes) for x in g)
                 kind = 1 if name in _FURNITURE or _FURNITURE_NAME.search(named) else 2 if name in _CONTENT else open_[-1][1]
                 open_.append((name, kind))
+                depth[name] += 1
         elif name in ("h1", "h2", "h3", "h4", "h5", "h6"):
             heading = not ends
         elif name not in _EMPTY:
