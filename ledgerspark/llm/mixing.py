@@ -99,19 +99,13 @@ def balanced(sizes: DataFrame, targets: DataFrame, max_repeats: int) -> DataFram
     return state
 
 
-def with_copies(
-    docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id",
-    weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, max_repeats: int = MAX_REPEATS,
+def _planned(
+    docs: DataFrame, text: str, source: str, key: str, weights: tuple[float, ...], share: float, max_repeats: int
 ) -> DataFrame:
-    """``docs`` with ``size`` (words), ``source_size``, ``target`` (of the
-    source) and ``copies``, how often the mix takes the document.
-
-    A null source is a source of its own; null texts have size 0.  Equal rows
-    get equal copies.  A source's words miss its target by less than half of
-    the documents drawn at the threshold, usually far less than one document."""
-    own = [c for c in docs.columns if c not in ("size", "source_size", "target", "copies")]
+    """Each row of ``docs`` as the struct ``document``, so that its columns may
+    have any names, beside ``size``, ``source_size``, ``target`` and ``copies``."""
     draw = F.pmod(F.xxhash64(F.col(key)), F.lit(_DRAW)) / _DRAW
-    rows = docs.select(*own, words(text).alias("size"), draw.alias("_draw"), F.col(source).alias("_of"))
+    rows = docs.select(F.struct("*").alias("document"), words(text).alias("size"), draw.alias("_draw"), F.col(source).alias("_of"))
     drawn = stored(rows.select(F.col("_of").alias("source"), "size", "_draw"))
     sizes = stored(drawn.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")))
     solved = balanced(sizes, source_targets(sizes, weights, share, max_repeats), max_repeats)
@@ -145,14 +139,34 @@ def with_copies(
     flipped = F.coalesce(step == F.col("flipped"), F.lit(False))
     copies = whole + F.coalesce(((step <= F.col("last_step")) != flipped).cast("int"), F.lit(0))
     return rows.join(small_side(plan), F.col("_of").eqNullSafe(F.col("_source"))).select(
-        *own, "size", "source_size", "target", copies.cast("int").alias("copies")
+        "document", "size", "source_size", "target", copies.cast("int").alias("copies")
     )
 
 
-def mixed(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` the mix takes, each as often as it takes it."""
-    taken = with_copies(docs).where("copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+def with_copies(
+    docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id",
+    weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, max_repeats: int = MAX_REPEATS,
+) -> DataFrame:
+    """``docs`` with ``size`` (words), ``source_size``, ``target`` (of the
+    source) and ``copies``, how often the mix takes the document; columns of
+    these names are replaced.
+
+    A null source is a source of its own; null texts have size 0.  Equal rows
+    get equal copies.  A source's words miss its target by less than half of
+    the documents drawn at the threshold, usually far less than one document."""
+    added = ("size", "source_size", "target", "copies")
+    own = [F.col("document")[c].alias(c) for c in docs.columns if c not in added]
+    return _planned(docs, text, source, key, weights, share, max_repeats).select(*own, *added)
+
+
+def mixed(
+    docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id",
+    weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, max_repeats: int = MAX_REPEATS,
+) -> DataFrame:
+    """The rows of ``docs`` the mix takes, each as often as it takes it, with
+    the columns of ``docs`` unchanged."""
+    taken = _planned(docs, text, source, key, weights, share, max_repeats).where("copies > 0")
+    return taken.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
 def mixed_sizes(spark: SparkSession, sf_dir: str) -> DataFrame:
