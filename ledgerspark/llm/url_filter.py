@@ -44,9 +44,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     rules = rules.dropna(subset=["host", "path", "verdict"])
     lengths = [r[0] for r in rules.select(F.length("path")).distinct().collect()]  # at most the longest path
     keep = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
-    rows = pages.select(*keep, url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
+    rows = pages.select(F.struct(*keep).alias("page"), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
     if not lengths:
-        return rows.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(default)})
+        return rows.select("page.*", "host", "path", F.lit(None).cast("string").alias("rule"), F.lit(default).alias("verdict"))
 
     urls = rows.select("host", "path").distinct()
     labels = F.split("host", r"\.")
@@ -73,6 +73,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
         .agg(F.max_by(F.struct("rule", "ruling"), rank).alias("best"))
     )
     return rows.join(judged, ["host", "path"], "left").select(
-        *keep, "host", "path", F.col("best.rule").alias("rule"),
+        "page.*", "host", "path", F.col("best.rule").alias("rule"),
         F.coalesce("best.ruling", F.lit(default)).alias("verdict"),
     )
