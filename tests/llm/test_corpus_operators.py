@@ -35,6 +35,24 @@ def test_url_rules(spark):
         ]
 
 
+def test_columns_may_have_any_names(spark):
+    """Columns named like an operator's own working columns come through unchanged."""
+    names = "best page short digest full document copies size target col count label last_step _of _source _draw".split()
+    docs = spark.createDataFrame(
+        [(i, "a b c", "en", f"s{i % 2}", 5, "http://a.org/x", *([i] * len(names))) for i in range(6)],
+        f"{DOCS}, url string, {', '.join(n + ' int' for n in names)}",
+    )
+    rules = spark.createDataFrame([("org", "/", "block")], "host string, path string, verdict string")
+    for listed in (rules, rules.where("false")):
+        judged = judge_urls(docs, listed)
+        assert judged.columns == [*docs.columns, "host", "path", "rule", "verdict"]
+        assert {tuple(r[n] for n in names) for r in judged.collect()} == {(i,) * len(names) for i in range(6)}
+    mixed = mixing.mixed(docs)
+    assert mixed.columns == docs.columns and set(mixed.collect()) <= set(docs.collect())
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        assert set(stage(spark, docs, "").collect()) <= set(docs.collect())
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 120)] + [(7, 7), (200, 150), (150, 200)]
     got = dict(components.smallest_reachable(spark.createDataFrame(links, "a long, b long")).collect())
