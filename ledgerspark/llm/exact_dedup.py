@@ -39,6 +39,7 @@ def counted(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
 def repeated_fingerprints(prints: DataFrame, quotient_bits: int) -> DataFrame:
     """The values of ``fingerprint`` that occur more than once."""
     rest = 64 - quotient_bits
+    low = np.uint64((1 << rest) - 1)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def blocks(values: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
@@ -47,7 +48,7 @@ def repeated_fingerprints(prints: DataFrame, quotient_bits: int) -> DataFrame:
             spans = [(a, b) for a, b in zip(cuts, cuts[1:]) if b > a]
             return pa.RecordBatch.from_arrays([
                 pa.array([quotients[a] for a, _ in spans], pa.int64()),
-                pa.array([values[a:b].tobytes() for a, b in spans], pa.binary()),
+                pa.array([(values[a:b] & low).tobytes() for a, b in spans], pa.binary()),
                 pa.array([counts[a:b].tobytes() for a, b in spans], pa.binary()),
             ], names=["block", "remainders", "counts"])
 
@@ -64,7 +65,8 @@ def repeated_fingerprints(prints: DataFrame, quotient_bits: int) -> DataFrame:
         values, counts = counted(
             np.frombuffer(b"".join(parts["remainders"]), np.uint64), np.frombuffer(b"".join(parts["counts"]), np.int64)
         )
-        return pd.DataFrame({"fingerprint": values[counts > 1].view(np.int64)})
+        quotient = np.uint64(int(parts["block"].iloc[0]) << rest)
+        return pd.DataFrame({"fingerprint": (values[counts > 1] | quotient).view(np.int64)})
 
     filters = prints.select("fingerprint").mapInArrow(fill, "block bigint, remainders binary, counts binary")
     return filters.groupBy("block").applyInPandas(merge, "fingerprint bigint")
