@@ -24,10 +24,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType
 
+from ledgerspark.llm.syncmers import fingerprint
 from ledgerspark.llm.tables import read, small_side, stored
 
 SAMPLE_ROWS = 20_000  # labelled texts, at most, in which voters are sought
-CANDIDATES = 5_000  # word beginnings, at most, that are counted in clean texts
 MAX_VOTERS = 48  # of the lexicon; with the patterns they fit a 64-bit pattern
 MIN_SHARE = 0.01  # of the toxic texts that a voter must occur in
 MIN_EVIDENCE = 11.0  # log-likelihood gain of a voter over the base rate
@@ -65,39 +65,37 @@ def beginnings(text: str | None) -> set[str]:
 
 def find_voters(sample: DataFrame) -> list[str]:
     """The word beginnings that tell toxic from clean best in ``sample``
-    (``text``, ``toxic``); of two that begin alike, the better one."""
+    (``text``, ``toxic``); of two that begin alike, the better one.
+
+    Copies of a text, slightly edited ones too, mostly share its smallest
+    anchor and count once: the words of a single text are no evidence."""
+
+    def smallest_anchor(texts: pd.Series) -> pd.Series:
+        prints = texts.map(fingerprint)
+        return prints.map(lambda p: min((p[i : i + 8] for i in range(0, len(p), 8)), default=""))
 
     def terms(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: sorted(beginnings(t)))
 
     split = F.pandas_udf(terms, ArrayType(StringType()))
+    anchored = sample.withColumn("anchor", F.pandas_udf(smallest_anchor, StringType())("text"))
+    sample = stored(anchored.groupBy("toxic", "anchor").agg(F.min("text").alias("text")))
     totals = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     if not toxic or not clean:
         return []
-    common = (
-        sample.where("toxic = 1").select(F.explode(split("text")).alias("term")).groupBy("term").count()
-        .where(F.col("count") >= max(2, MIN_SHARE * toxic)).orderBy(F.desc("count"), "term").limit(CANDIDATES).collect()
-    )
-    wanted = {r["term"] for r in common}
-
-    def seen(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: sorted(beginnings(t) & wanted))
-
-    check = F.pandas_udf(seen, ArrayType(StringType()))
-    elsewhere = dict(
-        sample.where("toxic = 0").select(F.explode(check("text")).alias("term")).groupBy("term").count().collect()
-    ) if wanted else {}
+    a, b, share = F.col("toxic_texts"), F.col("clean_texts"), F.col("share")
     base = toxic / (toxic + clean)
-    scored = []
-    for r in common:
-        a, b = r["count"], elsewhere.get(r["term"], 0)
-        share = a / (a + b)
-        gain = a * np.log(share / base) + (b * np.log((1 - share) / (1 - base)) if b else 0)
-        if share >= 0.8 and gain >= MIN_EVIDENCE:
-            scored.append((-gain, len(r["term"]), r["term"]))
+    clean_part = F.when(b > 0, b * F.log((1 - share) / (1 - base))).otherwise(0.0)
+    scored = (
+        sample.select("toxic", F.explode(split("text")).alias("term")).groupBy("term")
+        .agg(F.count_if(F.col("toxic") == 1).alias("toxic_texts"), F.count_if(F.col("toxic") == 0).alias("clean_texts"))
+        .where(a >= max(2, MIN_SHARE * toxic)).withColumn("share", a / (a + b))
+        .where(share >= 0.8).select("term", (a * F.log(share / base) + clean_part).alias("gain"))
+        .where(F.col("gain") >= MIN_EVIDENCE).collect()
+    )
     chosen: list[str] = []
-    for *_, term in sorted(scored):
+    for term, _ in sorted(scored, key=lambda r: (-r["gain"], len(r["term"]), r["term"])):
         alike = lambda other: _letters(other).startswith(_letters(term)) or _letters(term).startswith(_letters(other))
         if len(chosen) < MAX_VOTERS and not any(map(alike, chosen)):
             chosen.append(term)

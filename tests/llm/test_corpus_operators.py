@@ -175,6 +175,16 @@ def test_toxicity_on_held_out_documents(spark):
     assert score[5000] == score[5001] < 0.1 and score[-1] > toxicity.REJECT_AT
 
 
+def test_rare_toxic_word_is_found_among_many_common_ones(spark):
+    # Made up: 2,000 words that all texts share, one that a third of the toxic
+    # texts add, and one that only copies of a single toxic text hold.
+    rnd, letters = random.Random(8), "abcdefghij"
+    common = [f"{a}{b}{c}{d}xy" for a in "ab" for b in letters for c in letters for d in letters]
+    text = lambda: " ".join(rnd.sample(common, len(common)))
+    rows = [(text() + " grumblefix" * (i < 10), int(i < 30)) for i in range(150)] + [(text() + " wortling", 1)] * 20
+    assert [t.rstrip(" +") for t in toxicity.find_voters(spark.createDataFrame(rows, "text string, toxic int"))] == ["grum"]
+
+
 def test_toxicity_without_labels_or_documents(spark):
     rows, _ = corpus(60)
     docs = spark.createDataFrame(rows, DOCS)
