@@ -24,10 +24,12 @@ from ledgerspark.llm.tables import read
 
 TREE_DEPTH = 6
 
-# Elements whose content is never text of the page.
+# Elements whose content is never text of the page.  Names that only begin like
+# one are other elements, and a self-closed svg has no content to skip.
 _HIDDEN = "script|style|noscript|template|title|svg|iframe|object|canvas|textarea|select"
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})\b[^>]*(?:>.*?(?:</\1\s*>|\Z)|\Z)"
+    r"""<!--.*?(?:-->|\Z)|<svg(?![^\s/>])(?:="[^"<]*"|='[^'<]*'|[^>])*+(?<=/)>"""
+    rf"|<({_HIDDEN})(?![^\s/>])[^>]*(?:>.*?(?:</\1\s*>|\Z)|\Z)"
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:"[^"]*"|'[^']*'|[^'">])*+)(?:>|\Z)|<(/?)([a-z][a-z0-9:-]*)([^>]*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)""",
     re.S | re.I,
 )
