@@ -42,11 +42,16 @@ _FURNITURE = frozenset("nav header footer aside form menu dialog button fieldset
 _CONTENT = frozenset("article main".split())
 _CONTAINER = frozenset("div section ul ol dl table".split()) | _FURNITURE | _CONTENT
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+# A whole class name, id or role of furniture words, with words for place or shape beside them at most:
+# "has-sidebar" or "comments-open" describe a page, not the element.
+_FURNITURE_WORD = (
+    r"(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|consent|cookies?|copyright|footer|header|login|menu|modal|"
+    r"nav|navbar|navigation|newsletter|notice|pager|pagination|popup|promo[a-z]*|related|replies|respond|search|share|sharing|"
+    r"sidebar|signup|social|sponsor[a-z]*|subscribe|toolbar|widget)"
+)
+_PLACE = r"(?:area|bar|bottom|box|buttons|form|icons|left|links|list|main|media|posts|primary|right|secondary|section|site|top)"
 _FURNITURE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|copyright|footer|header|login|menu|modal|"
-    r"nav|navbar|navigation|newsletter|notice|pager|pagination|popup|promo\w*|related|replies|respond|search|share|sharing|"
-    r"sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.I,
+    rf"(?<!\S)(?:{_PLACE}[_-]+)*{_FURNITURE_WORD}(?:[_-]+(?:{_FURNITURE_WORD}|{_PLACE}|\d+))*(?!\S)", re.I
 )
 
 FEATURES = (
@@ -78,6 +83,10 @@ LABELLED_PAGES = (
      <footer>All rights reserved</footer>"""),
     ("-+-", """<nav>Sections of this site and everything else that you may be looking for</nav><main><p>Closed today.</p></main>
      <footer><p>The editors thank all readers who have sent letters, pictures and corrections over the past year.</p></footer>"""),
+    ("-+++-", """<nav><a>Blog</a></nav><main class="has-sidebar"><article class="post category-social-media"><h1>Fewer posts</h1>
+     <p>The town hall will write less often and answer more of the questions that people send to it.</p><div class="comments-open">
+     <p>The new rule holds from the first day of spring for all of its offices.</p></div></article></main>
+     <div class="main-sidebar"><p>Read our weekly letter with news from every part of the town and its villages.</p></div>"""),
     ("---", "<ul><li><a>Politics</a><li><a>Weather</a><li><a>Letters to the editor</a></ul>"),
     ("+", "<p>A page may hold a single paragraph of plain text and nothing besides, which then is the article.</p>"),
     ("++", "<p>The first of two plain paragraphs is long enough to be told from a menu entry.</p><p>So is the second one, if only just by its number of words.</p>"),
@@ -133,7 +142,7 @@ def blocks(page: str) -> list[tuple[str, list[float]]]:
                         break
             else:
                 named = " ".join(x for g in _NAMED.findall(attributes) for x in g)
-                kind = 1 if name in _FURNITURE or _FURNITURE_NAME.search(named) else 2 if name in _CONTENT else open_[-1][1]
+                kind = 2 if name in _CONTENT else 1 if name in _FURNITURE or _FURNITURE_NAME.search(named) else open_[-1][1]
                 open_.append((name, kind))
                 depth[name] += 1
         elif name in ("h1", "h2", "h3", "h4", "h5", "h6"):
