@@ -2,11 +2,11 @@
 
 Each source gets a target number of words.  The document rates that reach it
 while staying as close as possible to one copy each (in entropy, between none
-and ``max_repeats`` copies) are exponentially tilted: a logistic function of
-one multiplier for the source's documents and one for its words.  The
-multipliers solve a convex dual, found by Newton steps whose sums are taken
-over the counts of documents by source and size.  Rates are then rounded into
-whole copies by a hash of the document's id.
+and ``max_repeats`` copies) are exponentially tilted: the odds of a document
+grow or shrink with its size, by one multiplier per source.  The multipliers
+solve a convex dual, found by Newton steps whose sums are taken over the counts
+of documents by source and size.  Rates are then rounded into whole copies by a
+hash of the document's id.
 
 Everything is DataFrame and SQL work; per-source tables are the only state.
 """
@@ -23,6 +23,7 @@ SHARE = 1.5  # words of the mix per word of the input
 MAX_REPEATS = 2
 TOLERANCE = 1e-6
 MAX_STEPS = 50
+MAX_TILT = 500.0
 BINS = 4096  # steps of the threshold that rounds rates to copies
 _DRAW = 1 << 30
 
@@ -55,43 +56,42 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
 
 
 def _rate(max_repeats: int) -> Column:
-    tilt = F.col("per_document") + F.col("per_word") * F.col("size") / F.col("mean_size")
-    return F.when(F.col("full"), F.lit(float(max_repeats))).otherwise(max_repeats / (1 + F.exp(-tilt)))
+    """One copy without a tilt (half a copy if there may be one at most)."""
+    against = max_repeats / min(1.0, max_repeats / 2) - 1
+    tilted = max_repeats / (1 + against * F.exp(-F.col("tilt") * F.col("size") / F.col("mean_size")))
+    return F.when(F.col("full"), F.lit(float(max_repeats))).otherwise(tilted)
 
 
 def balanced(sizes: DataFrame, targets: DataFrame, max_repeats: int) -> DataFrame:
-    """``targets`` with the multipliers ``per_document`` and ``per_word`` under
-    which the source's expected words meet its target and its documents keep
-    their mean size."""
-    goal = F.try_divide("target", "source_size")
+    """``targets`` with the multiplier ``tilt`` (per ``mean_size`` words) under
+    which the expected words of each source meet its target.
+
+    A Newton step that leaves the range in which the solution must lie is
+    replaced by the middle of that range."""
     state = stored(targets.select(
         "*",
-        F.coalesce(goal >= max_repeats * (1 - TOLERANCE), F.lit(False)).alias("full"),
-        (F.coalesce(goal, F.lit(1.0)) * F.col("documents")).alias("goal"),
+        F.coalesce(F.try_divide("target", "source_size") >= max_repeats * (1 - TOLERANCE), F.lit(False)).alias("full"),
         F.greatest(F.col("source_size") / F.col("documents"), F.lit(1.0)).alias("mean_size"),
-        F.lit(0.0).alias("per_document"), F.lit(0.0).alias("per_word"), F.lit(1.0).alias("miss"),
+        F.lit(0.0).alias("tilt"), F.lit(-MAX_TILT).alias("low"), F.lit(MAX_TILT).alias("high"), F.lit(1.0).alias("miss"),
     ))
-    rate, size = F.col("rate"), F.col("size") / F.col("mean_size")
-    slope = F.col("n") * rate * (1 - rate / max_repeats)
-    miss0, miss1 = F.col("g0") - F.col("goal"), F.col("g1") - F.col("goal")
-    area = F.col("h00") * F.col("h11") - F.col("h01") * F.col("h01")
-    flat = area <= 1e-9 * F.col("h00") * F.col("h11")  # all documents have one size
+    rate = F.col("rate")
+    slope = F.col("n") * rate * (1 - rate / max_repeats) * F.col("size") * F.col("size") / F.col("mean_size")
     still = F.col("full") | (F.col("source_size") == 0)
-    step0 = F.when(flat, miss0 / F.col("h00")).otherwise((F.col("h11") * miss0 - F.col("h01") * miss1) / area)
-    step1 = F.when(flat, 0.0).otherwise((F.col("h00") * miss1 - F.col("h01") * miss0) / area)
+    low = F.when(F.col("missing") > 0, F.col("tilt")).otherwise(F.col("low"))
+    high = F.when(F.col("missing") > 0, F.col("high")).otherwise(F.col("tilt"))
+    newton = F.col("tilt") + F.try_divide("missing", "slope")
     few = small_side(state) is not state
     counts = sizes.withColumnRenamed("source", "of")
     for _ in range(MAX_STEPS):
         joined = counts.join(F.broadcast(state) if few else state, F.col("of").eqNullSafe(F.col("source")))
         state = stored(
             joined.withColumn("rate", _rate(max_repeats)).groupBy(*(c for c in state.columns if c != "miss")).agg(
-                F.sum(F.col("n") * rate).alias("g0"), F.sum(F.col("n") * rate * size).alias("g1"),
-                F.sum(slope).alias("h00"), F.sum(slope * size).alias("h01"), F.sum(slope * size * size).alias("h11"),
-            ).select(
-                *targets.columns, "full", "goal", "mean_size",
-                F.when(still, F.col("per_document")).otherwise(F.col("per_document") - step0).alias("per_document"),
-                F.when(still, F.col("per_word")).otherwise(F.col("per_word") - step1).alias("per_word"),
-                F.when(still, 0.0).otherwise(F.abs(miss1) / F.col("goal")).alias("miss"),
+                (F.col("target") - F.sum(F.col("n") * rate * F.col("size"))).alias("missing"), F.sum(slope).alias("slope"),
+            ).withColumn("low", low).withColumn("high", high).select(
+                *targets.columns, "full", "mean_size",
+                F.when(still, F.col("tilt")).when((newton > F.col("low")) & (newton < F.col("high")), newton)
+                .otherwise((F.col("low") + F.col("high")) / 2).alias("tilt"),
+                "low", "high", F.when(still, 0.0).otherwise(F.abs("missing") / F.col("target")).alias("miss"),
             )
         )
         if (state.agg(F.max("miss")).first()[0] or 0) <= TOLERANCE:
@@ -134,7 +134,7 @@ def _planned(
         F.first("last_step").alias("last_step"), F.min_by(F.when(helps, F.col("step")), F.when(helps, nearest)).alias("flipped")
     ))
     plan = stored(solved.join(small_side(cuts), F.col("cut_source").eqNullSafe(F.col("source")), "left").select(
-        F.col("source").alias("_source"), "source_size", "target", "full", "per_document", "per_word", "mean_size", "last_step", "flipped"
+        F.col("source").alias("_source"), "source_size", "target", "full", "tilt", "mean_size", "last_step", "flipped"
     ))
     flipped = F.coalesce(step == F.col("flipped"), F.lit(False))
     copies = whole + F.coalesce(((step <= F.col("last_step")) != flipped).cast("int"), F.lit(0))
