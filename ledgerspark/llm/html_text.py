@@ -38,9 +38,9 @@ _INLINE = frozenset(
     "strong sub sup td th time tt u var wbr".split()
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_FURNITURE = frozenset("nav header footer aside form menu dialog button fieldset".split())
-_CONTENT = frozenset("article main".split())
-_CONTAINER = frozenset("div section ul ol dl table".split()) | _FURNITURE | _CONTENT
+_FORM = frozenset("form fieldset".split())
+_FURNITURE = frozenset("nav header footer aside menu dialog button".split())
+_CONTAINER = frozenset("div section ul ol dl table article main".split()) | _FURNITURE | _FORM
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 # A whole class name, id or role of furniture words, with words for place or shape beside them at most:
 # "has-sidebar" or "comments-open" describe a page, not the element.
@@ -54,6 +54,12 @@ _FURNITURE_NAME = re.compile(
     rf"(?<!\S)(?:{_PLACE}[_-]+)*{_FURNITURE_WORD}(?:[_-]+(?:{_FURNITURE_WORD}|{_PLACE}|\d+))*(?!\S)", re.I
 )
 
+_COMMENT_NAME = re.compile(r"(?<!\S)(?:comment|reply)(?:[_-](?:body|content|\d+))?(?!\S)", re.I)
+
+# What a container makes of the text in it.  A form may wrap a whole page, so an
+# article in it is one; an article's own header holds its title.
+PLAIN, FURNITURE, CONTENT, FORM, TITLE = range(5)
+
 FEATURES = (
     "words", "link_density", "words_before", "link_density_before", "words_after", "link_density_after",
     "in_furniture", "in_content", "is_heading",
@@ -87,18 +93,39 @@ LABELLED_PAGES = (
      <p>The town hall will write less often and answer more of the questions that people send to it.</p><div class="comments-open">
      <p>The new rule holds from the first day of spring for all of its offices.</p></div></article></main>
      <div class="main-sidebar"><p>Read our weekly letter with news from every part of the town and its villages.</p></div>"""),
+    ("-+-++++--", """<form><nav><a>Home</a> <a>Archive</a></nav><article><header><h1>Where the river went</h1><p>By our reporter on the
+     coast, with pictures by the same hand</p></header><p>Three villages woke up to an empty bed of stones this week.</p>
+     <p><a>Read the first part of this story here</a></p><p><a>Map</a></p><p>The water is expected back in May.</p>
+     <section id="comments"><article class="comment-body"><p>My grandfather told me that the same thing happened when he was a
+     young boy in the valley.</p></article></section></article></form><aside><article class="teaser"><p>Also read how the old bridge
+     was taken down stone by stone and built again.</p></article></aside>"""),
+    ("++++-", """<main><p><a>A list of all letters of the year</a></p><p><a>Spring</a></p><p><a>Summer and the first weeks of autumn</a></p>
+     <p><a>Winter</a></p></main><aside><a>Imprint</a></aside>"""),
     ("---", "<ul><li><a>Politics</a><li><a>Weather</a><li><a>Letters to the editor</a></ul>"),
     ("+", "<p>A page may hold a single paragraph of plain text and nothing besides, which then is the article.</p>"),
     ("++", "<p>The first of two plain paragraphs is long enough to be told from a menu entry.</p><p>So is the second one, if only just by its number of words.</p>"),
 )
 
 
+def _kind(name: str, named: str, around: int) -> int:
+    """The kind of a container from its element, its class, id and role, and the kind around it."""
+    if name == "main":
+        return CONTENT
+    if name == "article":
+        return FURNITURE if around == FURNITURE or _COMMENT_NAME.search(named) else CONTENT
+    if name == "header" and around == CONTENT:
+        return TITLE
+    if name in _FURNITURE or _FURNITURE_NAME.search(named):
+        return FURNITURE
+    return FORM if name in _FORM and around != FURNITURE else around
+
+
 def blocks(page: str) -> list[tuple[str, list[float]]]:
     """Texts of the page's blocks, in order, with their features."""
     found: list[tuple[str, int, float, float, float]] = []  # text, words in links, container, heading
     text: list[str] = []
     linked: list[str] = []
-    open_: list[tuple[str, int]] = [("", 0)]  # containers: 1 furniture, 2 content
+    open_: list[tuple[str, int]] = [("", PLAIN)]  # containers and their kinds
     depth: Counter[str] = Counter()  # open containers by name
     link = heading = False
 
@@ -107,7 +134,10 @@ def blocks(page: str) -> list[tuple[str, list[float]]]:
         words = html.unescape("".join(text)).split()
         if words:
             kind = open_[-1][1]
-            found.append((" ".join(words), len(html.unescape("".join(linked)).split()), kind == 1, kind == 2, heading))
+            if kind == TITLE:
+                kind = CONTENT if heading else FURNITURE
+            links = len(html.unescape("".join(linked)).split())
+            found.append((" ".join(words), links, kind in (FURNITURE, FORM), kind == CONTENT, heading))
         text, linked = [], []
 
     def said(part: str) -> None:
@@ -142,8 +172,7 @@ def blocks(page: str) -> list[tuple[str, list[float]]]:
                         break
             else:
                 named = " ".join(x for g in _NAMED.findall(attributes) for x in g)
-                kind = 2 if name in _CONTENT else 1 if name in _FURNITURE or _FURNITURE_NAME.search(named) else open_[-1][1]
-                open_.append((name, kind))
+                open_.append((name, _kind(name, named, open_[-1][1])))
                 depth[name] += 1
         elif name in ("h1", "h2", "h3", "h4", "h5", "h6"):
             heading = not ends
