@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 Turn = tuple[str, str]  # role, text
 Template = Callable[[list[Turn]], str]
 
-CONTEXT_TURNS = 32  # earlier turns rendered with a new one at first
 LEARNED_ROLES = ("assistant",)
 _PROBE = "\ue000"  # of the private use area
 
@@ -53,32 +52,17 @@ def located(turns: list[Turn], template: Template, learned: tuple[str, ...] = LE
     """The rendered conversation: ``text``, the ``starts`` of its turns, the
     ``loss`` spans of the learned roles' texts and ``rewrites``.
 
-    Each turn is rendered after all earlier ones.  Long conversations are first
-    tried with the last ``CONTEXT_TURNS`` of them, which is kept only if the
-    parts join to the rendering of the whole conversation.  A template that
-    rewrites history has no reliable spans, so they are empty."""
-    if len(turns) > CONTEXT_TURNS + 1:
-        whole = template(turns)
-        try:
-            found = _located(turns, template, learned, CONTEXT_TURNS)
-        except Exception:  # a template may refuse turns without those before them
-            found = None
-        if found and not found["rewrites"] and found["text"] == whole:
-            return found
-    return _located(turns, template, learned, len(turns))
-
-
-def _located(turns: list[Turn], template: Template, learned: tuple[str, ...], most: int) -> dict:
-    """``located`` with each turn rendered after at most ``most`` earlier ones."""
+    Each turn is rendered after all earlier ones, however many there are, since
+    a template may treat the hundredth turn in a way of its own; the work grows
+    with the square of a conversation's length.  A template that rewrites history
+    has no reliable spans, so they are empty."""
     parts, starts, loss, length, after = [], [], [], 0, template([])
     for i, (role, text) in enumerate(turns):
-        context = turns[max(0, i - most) : i]
-        before = after if i <= most else template(context)
-        after = template([*context, (role, text)])
+        before, after = after, template(turns[: i + 1])
         if not after.startswith(before):
             return {"text": template(turns), "starts": [], "loss": [], "rewrites": True}
         if role in learned:
-            probed = template([*context, (role, _PROBE)])
+            probed = template([*turns[:i], (role, _PROBE)])
             at = probed.find(_PROBE, len(before)) - len(before)
             if at >= 0:
                 loss.append((length + at, length + at + len(after) - len(probed) + 1))
