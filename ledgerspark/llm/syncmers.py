@@ -3,9 +3,11 @@
 A k-mer of code points is a closed syncmer if the smallest of its inner
 s-mers (by hash) stands at its left or right edge.  The choice depends on the
 k-mer alone, so the same passage yields the same anchors in any document, at
-any position.  A fingerprint holds the anchors with the smallest hashes, in
-text order; two fingerprints are compared by the anchors they share in the
-same order, which estimates the share of text the documents have in common.
+any position.  A fingerprint holds, in text order, all anchors whose hashes lie
+below a fixed limit, so it grows with the text and a passage that two long texts
+share leaves its traces in both; short texts keep more of theirs.  Fingerprints
+are compared by the anchors they share in the same order, which estimates the
+share of text the documents have in common.
 """
 
 from __future__ import annotations
@@ -18,9 +20,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
-K = 16  # code points of an anchor
+K = 8  # code points of an anchor
 S = 4  # code points of its inner substrings
-ANCHORS = 128  # anchors kept in a fingerprint
+LIMIT = 1 << 28  # anchors with 32-bit hashes below it are always kept: one in 16
+ANCHORS = 128  # anchors kept at least, if the text has as many
 _CHUNK = 400_000  # code points hashed at once, which bounds a task's memory
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -45,13 +48,12 @@ def anchors(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(1, np.int64), (_mix(np.array([whole])) >> np.uint64(32)).astype(np.uint32)
     h1 = points.astype(np.uint64) + np.uint64(1)
     h4 = _doubled(_doubled(h1, 1), 2)
-    k_hash = _doubled(_doubled(h4, 4), 8)
+    k_hash = _doubled(h4, 4)
     inner = _mix(h4)
-    low = np.minimum(inner[:-1], inner[1:])
-    low = np.minimum(low[:-2], low[2:])
-    low = np.minimum(low[:-4], low[4:])  # minima of 8 inner substrings
     last = K - S
-    low = np.minimum(low[: len(low) - (last - 7)], low[last - 7 :])  # of all 13
+    low = np.minimum(inner[:-1], inner[1:])
+    low = np.minimum(low[:-2], low[2:])  # minima of 4 inner substrings
+    low = np.minimum(low[:-1], inner[last:])  # of all 5
     at = np.flatnonzero((inner[: len(low)] == low) | (inner[last:] == low))
     if not len(at):
         at = np.array([int(np.argmin(k_hash))])
@@ -69,7 +71,8 @@ def fingerprint(text: str | None) -> str:
         at, h = anchors(points[start : start + _CHUNK + K - 1])
         found, first = np.unique(np.concatenate([found, h]), return_index=True)
         where = np.concatenate([where, at + start])[first]
-        found, where = found[:ANCHORS], where[:ANCHORS]
+        kept = max(ANCHORS, int(np.searchsorted(found, LIMIT)))
+        found, where = found[:kept], where[:kept]
     return found[np.argsort(where, kind="stable")].astype(">u4").tobytes().hex()
 
 
@@ -84,8 +87,8 @@ def likeness(a: str | None, b: str | None) -> float:
     shared = [h for h in x if h in place]
     if not shared:
         return 0.0
-    # Both sketches are complete up to the smaller of their largest hashes.
-    limit = min(max(t) if len(t) == ANCHORS else 1 << 32 for t in (x, y))
+    # Each fingerprint is complete up to its own limit, so both are up to the smaller one.
+    limit = min(max(LIMIT, *t) if len(t) >= ANCHORS else 1 << 32 for t in (x, y))
     chain: list[int] = []  # longest run of shared anchors that keeps the order
     for h in shared:
         if h <= limit:
