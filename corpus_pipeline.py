@@ -13,14 +13,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.llm import exact_dedup, mixing, packing, simhash, toxicity
-from ledgerspark.llm.tables import read, without_ids
+from ledgerspark.llm.tables import read, version, without
 from ledgerspark.session import new_work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score is below the rejection threshold."""
-    scores = toxicity.toxicity_scores(docs, toxicity.learnable(read(spark, sf_dir, "labels")))
-    return without_ids(docs, scores.where(scores["score"] >= toxicity.REJECT_AT))
+    labels = toxicity.learnable(read(spark, sf_dir, "labels"))
+    rows = docs.select("doc_id", "text", version().alias("version"))
+    known = rows.join(labels, "doc_id").select("version", "toxic")
+    scores = toxicity.toxicity_scores(rows, known, key="version")
+    return without(docs, scores.where(scores["score"] >= toxicity.REJECT_AT))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +33,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group."""
-    return without_ids(docs, simhash.near_duplicates(docs).where("doc_id != component_id"))
+    rows = docs.select("text", version().alias("version"))
+    return without(docs, simhash.near_duplicates(rows, key="version").where("version != component_id"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.tables import SPACE, read, small_side, stored, without_ids
+from ledgerspark.llm.tables import SPACE, read, small_side, stored, version, without
 
 _FLUSH = 1_000_000  # fingerprints a task holds before it writes a filter
 _BLOCK = 1_000_000  # fingerprints in a block of the merged filter, about
@@ -100,14 +100,16 @@ def duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Data
 
 def drop_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``docs`` with one row of each group of equal texts; rows without a key
-    stay.  Rows that repeat a key are reduced to one in a step of their own."""
-    found = stored(duplicates(docs, text, key))
-    kept = without_ids(docs, found.where("not kept"), key)
-    again = stored(docs.groupBy(key).count().where(f"count > 1 and `{key}` is not null").select(key))
+    stay.  Documents with one key but different texts are different documents;
+    rows that repeat key and text are reduced to one in a step of their own."""
+    rows = docs.select(version(key, text).alias("version"), F.col(text).alias("text"))
+    kept = without(docs, duplicates(rows, "text", "version").where("not kept"), key, text)
+    again = stored(rows.groupBy("version").agg(F.count(F.lit(1)).alias("n")).where("n > 1 and not version.unnamed").select("version"))
     if again.isEmpty():
         return kept
-    repeated = kept.join(small_side(again), key, "left_semi").select(docs.columns).dropDuplicates([key])
-    return without_ids(kept, again, key).unionByName(repeated)
+    same = version(key, text) == again["version"]
+    first = kept.join(small_side(again), same).groupBy("version").agg(F.first(F.struct(*docs.columns)).alias("document"))
+    return kept.join(small_side(again), same, "left_anti").unionByName(first.select("document.*"))
 
 
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

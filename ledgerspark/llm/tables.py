@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.session import checkpoint_root
@@ -44,7 +44,14 @@ def small_side(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
 
 
-def without_ids(docs: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` whose ``key`` is not in ``dropped``; the texts stay
-    in place as long as the dropped ids can be broadcast."""
-    return docs.join(small_side(stored(dropped.select(key).distinct())), key, "left_anti").select(docs.columns)
+def version(key: str = "doc_id", text: str = "text") -> Column:
+    """What tells a document from others that share its key: key and text.
+    Documents without a key come last in order."""
+    return F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.xxhash64(text).alias("text"))
+
+
+def without(docs: DataFrame, dropped: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose ``version`` is not in ``dropped``; rows without
+    a key stay.  Texts stay in place as long as what is dropped can be broadcast."""
+    dropped = stored(dropped.where("not version.unnamed").select("version").distinct())
+    return docs.join(small_side(dropped), version(key, text) == dropped["version"], "left_anti")
