@@ -57,7 +57,7 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.concatenate(found)
 
 
-class _Passages:
+class Passages:
     """Hashes of any runs of words of one text."""
 
     def __init__(self, words: np.ndarray):
@@ -70,6 +70,14 @@ class _Passages:
         return _mix((self.sums[stop] - self.sums[start]) * self.back[start] + (stop - start).astype(np.uint64))
 
 
+def smallest_run(text: str | None, size: int) -> int:
+    """The smallest hash among a text's runs of ``size`` words, which copies of
+    the text mostly share; a shorter text is one run."""
+    words = word_hashes(text)
+    first = np.arange(max(1, len(words) - size + 1))
+    return int(Passages(words).hashes(first, np.minimum(first + size, len(words))).min())
+
+
 def parts(text: str | None, window: int, seed_words: int) -> tuple[np.ndarray, ...]:
     """Per part of a text: its first word, its number of windows, its anchor
     and the hash of all its words."""
@@ -77,7 +85,7 @@ def parts(text: str | None, window: int, seed_words: int) -> tuple[np.ndarray, .
     total = len(words) - window + 1
     if total < 1:
         return (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64))
-    passages = _Passages(words)
+    passages = Passages(words)
     runs = np.arange(len(words) - seed_words + 1)
     seeds = passages.hashes(runs, runs + seed_words)
     views = np.lib.stride_tricks.sliding_window_view(seeds, window - seed_words + 1)
@@ -127,19 +135,21 @@ def repeated_spans(
         F.collect_list(F.struct("at.start", "windows", "anchor", "part", "n")).alias("asked")
     )
 
-    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for text_, own in zip(frame["text"], frame["asked"]):
-                table = pd.DataFrame(list(own))
-                count = table["windows"].to_numpy()
-                out = table.loc[np.repeat(np.arange(len(table)), count), ["anchor", "part", "n"]]
-                out["shift"] = np.concatenate([np.arange(c) for c in count])
-                first = np.repeat(table["start"].to_numpy(), count) + out["shift"].to_numpy()
-                out["passage"] = _Passages(word_hashes(text_)).hashes(first, first + window).view(np.int64)
-                yield out
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["anchor", "part", "n", "shift", "passage"]
+        for batch in batches:
+            for at in range(batch.num_rows):
+                text_, own = batch.column(0)[at].as_py(), batch.column(1)[at].values
+                start, count = (own.field(c).to_numpy() for c in ("start", "windows"))
+                part = np.repeat(np.arange(len(start)), count)
+                shift = np.arange(len(part)) - np.repeat(np.cumsum(count) - count, count)
+                first = start[part] + shift
+                passage = Passages(word_hashes(text_)).hashes(first, first + window)
+                same = [own.field(c).take(pa.array(part)) for c in names[:3]]
+                yield pa.RecordBatch.from_arrays([*same, pa.array(shift.astype(np.int32)), _long(passage)], names=names)
 
     one_each = rows.join(asked, F.col("id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("of_version"))).select("text", "asked")
-    windows = stored(one_each.mapInPandas(compare, "anchor bigint, part bigint, n bigint, shift int, passage bigint"))
+    windows = stored(one_each.mapInArrow(compare, "anchor bigint, part bigint, n bigint, shift int, passage bigint"))
     common = windows.groupBy("anchor", "passage").agg(F.sum("n").alias("times")).where("times > 1").select("anchor", "passage")
     partly = (
         windows.where("n = 1").join(small_side(stored(common)), ["anchor", "passage"])
@@ -164,17 +174,15 @@ def without_repeats(
     key, or have none, whatever their texts."""
     spans = repeated_spans(docs, text, key, window, seed_words)
 
-    def remove(texts: pd.Series, marks: pd.Series) -> pd.DataFrame:
+    def remove(texts: pd.Series, starts: pd.Series, masks: pd.Series) -> pd.DataFrame:
         out = []
-        for said, own in zip(texts, marks):
+        for said, start, mask in zip(texts, starts, masks):
             words = (said or "").encode("utf-8", "surrogatepass").split()
             n = len(words)
-            if own is not None:
-                edges = np.zeros(n + 1, np.int64)
-                for mark in own:
-                    first = mark["start"] + np.flatnonzero(mark["mask"] >> np.arange(63) & 1)
-                    np.add.at(edges, first, 1)
-                    np.add.at(edges, first + window, -1)
+            if start is not None:
+                mark, shift = np.nonzero(mask[:, None] >> np.arange(63) & 1)
+                edges = np.bincount(start[mark] + shift, minlength=n + 1)
+                edges[window:] -= edges[:-window]
                 words = [words[i] for i in np.flatnonzero(np.cumsum(edges[:n]) == 0)]
             out.append((n, n - len(words), b" ".join(words).decode("utf-8", "surrogatepass")))
         return pd.DataFrame(out, columns=["n_words", "n_removed", "kept"])
@@ -185,7 +193,7 @@ def without_repeats(
         F.struct(*own).alias("document"), F.col(text).alias("said"), F.col(key).alias("own_key"), F.xxhash64(text).alias("own_version")
     )
     joined = rows.join(spans, F.col("own_key").eqNullSafe(F.col("id")) & (F.col("own_version") == F.col("version")), "left")
-    return joined.select("document", result("said", "marks").alias("result")).select("document.*", "result.*")
+    return joined.select("document", result("said", "marks.start", "marks.mask").alias("result")).select("document.*", "result.*")
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
