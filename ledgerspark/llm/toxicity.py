@@ -22,13 +22,13 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, StringType
 
-from ledgerspark.llm.syncmers import fingerprint
+from ledgerspark.llm.repeats import smallest_run
 from ledgerspark.llm.tables import read, small_side, stored
 
 SAMPLE_ROWS = 20_000  # labelled texts, at most, in which voters are sought
-MAX_VOTERS = 48  # of the lexicon; with the patterns they fit a 64-bit pattern
+COPY_WORDS = 5  # words of the run by which copies of a labelled text are told
 MIN_SHARE = 0.01  # of the toxic texts that a voter must occur in
 MIN_EVIDENCE = 11.0  # log-likelihood gain of a voter over the base rate
 ROUNDS = 8  # of the label model
@@ -67,18 +67,18 @@ def find_voters(sample: DataFrame) -> list[str]:
     """The word beginnings that tell toxic from clean best in ``sample``
     (``text``, ``toxic``); of two that begin alike, the better one.
 
-    Copies of a text, slightly edited ones too, mostly share its smallest
-    anchor and count once: the words of a single text are no evidence."""
+    Copies of a text, slightly edited ones too, mostly share the run of words
+    with the smallest hash and count once: the words of a single text are no
+    evidence.  There are as many voters as the sample gives evidence for."""
 
-    def smallest_anchor(texts: pd.Series) -> pd.Series:
-        prints = texts.map(fingerprint)
-        return prints.map(lambda p: min((p[i : i + 8] for i in range(0, len(p), 8)), default=""))
+    def smallest(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: str(smallest_run(t, COPY_WORDS)))
 
     def terms(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: sorted(beginnings(t)))
 
     split = F.pandas_udf(terms, ArrayType(StringType()))
-    anchored = sample.withColumn("anchor", F.pandas_udf(smallest_anchor, StringType())("text"))
+    anchored = sample.withColumn("anchor", F.pandas_udf(smallest, StringType())("text"))
     sample = stored(anchored.groupBy("toxic", "anchor").agg(F.min("text").alias("text")))
     totals = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
@@ -97,7 +97,7 @@ def find_voters(sample: DataFrame) -> list[str]:
     chosen: list[str] = []
     for term, _ in sorted(scored, key=lambda r: (-r["gain"], len(r["term"]), r["term"])):
         alike = lambda other: _letters(other).startswith(_letters(term)) or _letters(term).startswith(_letters(other))
-        if len(chosen) < MAX_VOTERS and not any(map(alike, chosen)):
+        if not any(map(alike, chosen)):
             chosen.append(term)
     return chosen
 
@@ -107,8 +107,10 @@ def _letters(term: str) -> str:
 
 
 def votes_column(text: Column | str, voters: list[list[str]]) -> Column:
-    """Bit i is set if the text has one of the terms ``voters[i]``, written as
-    in ``beginnings``; the following bits are ``PATTERNS``."""
+    """A bit string, lowest bit first: bit i is set if the text has one of the
+    terms ``voters[i]``, written as in ``beginnings``; the following bits are
+    ``PATTERNS``."""
+    width = (len(voters) + len(PATTERNS) + 7) // 8
     entries: dict[str, list[tuple[int, str]]] = {}
     for i, terms in enumerate(voters):
         for term in terms:
@@ -122,7 +124,7 @@ def votes_column(text: Column | str, voters: list[list[str]]) -> Column:
             search.add_word(letters, letters)
         search.make_automaton()
 
-        def vote(text: str | None) -> int:
+        def vote(text: str | None) -> bytes:
             text = (text or "").lower()
             found = sum(1 << len(voters) + i for i, p in enumerate(PATTERNS) if p in text)
             times: Counter[tuple[str, bool]] = Counter()
@@ -137,11 +139,11 @@ def votes_column(text: Column | str, voters: list[list[str]]) -> Column:
                     else:
                         speaks = kind != "+" or _often(times[letters, True] + times[letters, False], text)
                     found |= bit * speaks
-            return found
+            return found.to_bytes(width, "little")
 
-        return pd.Series([vote(t) for t in texts], dtype="int64")
+        return texts.map(vote)
 
-    return F.pandas_udf(run, LongType())(text)
+    return F.pandas_udf(run, BinaryType())(text)
 
 
 @dataclass
@@ -165,8 +167,9 @@ class LabelModel:
         return 1 / (1 + np.exp(-np.clip(np.log(self.prior / (1 - self.prior)) + evidence, -30, 30)))
 
 
-def _unpacked(patterns: np.ndarray, voters: int) -> np.ndarray:
-    return (patterns[:, None] >> np.arange(voters) & 1).astype(float)
+def _unpacked(patterns: pd.Series, voters: int) -> np.ndarray:
+    rows = np.frombuffer(b"".join(patterns), np.uint8).reshape(len(patterns), -1)
+    return np.unpackbits(rows, axis=1, count=voters, bitorder="little").astype(float)
 
 
 def _any_term(votes: np.ndarray) -> np.ndarray:
@@ -183,7 +186,7 @@ def fit_label_model(patterns: DataFrame, voters: int) -> LabelModel:
         def run(parts):
             total = np.zeros(shape)
             for part in parts:
-                votes, n = _unpacked(part["votes"].to_numpy(), voters), part["n"].to_numpy(float)
+                votes, n = _unpacked(part["votes"], voters), part["n"].to_numpy(float)
                 known = part["toxic"].to_numpy(float)
                 guess = np.zeros(len(n)) if model is None else model.posterior(votes)
                 n = np.where(np.isnan(known), n * (model is not None), n)
@@ -233,12 +236,14 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, text: str = "text", key:
     model = fit_label_model(patterns, width)
 
     def posterior(v: pd.Series) -> pd.Series:
-        return pd.Series(model.posterior(_unpacked(v.to_numpy(), width)))
+        return pd.Series(model.posterior(_unpacked(v, width)))
+
+    def spoken(v: pd.Series) -> pd.Series:
+        votes = _unpacked(v, width)
+        return pd.Series(list(np.hstack([votes, _any_term(votes)[:, None]])))
 
     likely = F.pandas_udf(posterior, "double")
-    spoken = [F.getbit("votes", F.lit(i)).cast("double") for i in range(width)]
-    lexicon = F.greatest(*spoken[: len(voters)], F.lit(0.0))
-    features = array_to_vector(F.array(*spoken, lexicon)).alias("features")
+    features = array_to_vector(F.pandas_udf(spoken, "array<double>")("votes")).alias("features")
     distinct = stored(patterns.groupBy("votes").agg(F.sum("n").alias("n")))
     rows = distinct.withColumn("p", likely("votes"))
     train = rows.select(features, F.explode(F.array(
