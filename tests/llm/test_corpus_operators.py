@@ -1,10 +1,12 @@
 """Filters, duplicates, mixing, toxicity and the pipeline on small made-up corpora."""
 
+import math
 import os
 import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerspark.llm import components, exact_dedup, mixing, simhash, toxicity
@@ -145,6 +147,32 @@ def test_mix_meets_its_targets(spark):
     assert mixing.with_copies(docs.where("false")).count() == 0
 
 
+def test_sources_of_mostly_null_texts_meet_their_targets(spark):
+    rows = [(i, "w " * 12 if i % 40 == 0 else None, "en", f"s{i % 3}", 0) for i in range(12_000)]
+    found = mixing.with_copies(spark.createDataFrame(rows, DOCS)).groupBy("source").agg(
+        F.first("source_size"), F.first("target"), F.sum(F.col("size") * F.col("copies"))
+    )
+    assert {s: (size, round(target), abs(taken - target) <= 24) for s, size, target, taken in found.collect()} == {
+        "s0": (1200, 2400, True), "s1": (1200, 1000, True), "s2": (1200, 2000, True)
+    }
+
+
+@pytest.mark.parametrize("most", [1, 2, 5])
+def test_rates_are_tilted_by_size(spark, most):
+    """The solved rates meet the target, and the odds of a document grow with its size."""
+    counts = {(s, size): 1 + size % 7 for s in "ab" for size in (0, 1, 3, 10, 50, 400, 9000)}
+    sizes = spark.createDataFrame([(s, size, n) for (s, size), n in counts.items()], "source string, size long, n long")
+    totals = {s: sum(size * n for (t, size), n in counts.items() if t == s) for s in "ab"}
+    goals = {"a": 0.3 * totals["a"], "b": 0.97 * most * totals["b"]}
+    targets = spark.createDataFrame([(s, totals[s], 40, goals[s]) for s in "ab"], "source string, source_size long, documents long, target double")
+    solved = {r.source: r for r in mixing.balanced(sizes, targets, most).collect()}
+    base = min(1, most / 2)
+    for s, sign in (("a", -1), ("b", 1)):
+        rate = lambda size: most / (1 + (most / base - 1) * math.exp(-solved[s].tilt * size / solved[s].mean_size))
+        assert sign * solved[s].tilt > 0 and rate(0) == pytest.approx(base)
+        assert sum(n * size * rate(size) for (t, size), n in counts.items() if t == s) == pytest.approx(goals[s], rel=1e-5)
+
+
 def corpus(n=900):
     """Made-up documents in two invented languages with insults of their own; odd ids are toxic."""
     rnd = random.Random(6)
@@ -185,6 +213,33 @@ def test_rare_toxic_word_is_found_among_many_common_ones(spark):
     assert [t.rstrip(" +") for t in toxicity.find_voters(spark.createDataFrame(rows, "text string, toxic int"))] == ["grum"]
 
 
+def test_toxic_words_of_many_languages_are_all_learnt(spark):
+    # Made up: 100 toxic words, each of which 12 of 4,800 texts hold.
+    rnd, letters = random.Random(9), "bcdfghjklm"
+    word = lambda: "".join(rnd.choice("npqrstvwxz") + rnd.choice("aeiou") for _ in range(3))
+    bad = [f"{a}o{b}urk" for a in letters for b in letters]
+    rows = [(i, " ".join(word() for _ in range(30)) + (f" {bad[i % 100]}" if i < 1200 else ""), "en", "s", 0) for i in range(4800)]
+    docs = spark.createDataFrame(rows, DOCS)
+    known = spark.createDataFrame([(i, int(i < 1200)) for i in range(4800) if i % 3], "doc_id long, toxic int")
+    learnt = toxicity.find_voters(docs.join(known, "doc_id").select("text", "toxic"))
+    assert all(any(w.startswith(t.rstrip(" +")) for t in learnt) for w in bad)
+    scores = {r.doc_id: r.score for r in toxicity.toxicity_scores(docs, known).collect()}
+    wrong = [i for i in range(0, 4800, 3) if (scores[i] >= toxicity.REJECT_AT) != (i < 1200)]
+    assert len(wrong) <= 16, wrong
+
+
+def test_texts_that_share_an_id_are_judged_one_by_one(spark, tmp_path):
+    rows, marks = corpus(300)
+    texts = [rows[i][1] for i in (1, 2, 3, 4)]  # the first is toxic
+    shared = [(7000, t, "en", "s0", 0) for t in texts] + [(7001, texts[1], "en", "s0", 0)] * 2 + [(7002, texts[2].upper(), "en", "s0", 0)]
+    docs = spark.createDataFrame([r for r in rows if r[0] not in (1, 2, 3, 4)] + shared, DOCS)
+    spark.createDataFrame(marks, "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, str(tmp_path)).cache()
+    kept = [(r.doc_id, r.text) for r in docs.where("doc_id >= 7000").collect()]
+    assert sorted(kept) == sorted((7000, t) for t in texts[1:])
+
+
 def test_toxicity_without_labels_or_documents(spark):
     rows, _ = corpus(60)
     docs = spark.createDataFrame(rows, DOCS)
