@@ -19,3 +19,15 @@ def exists(spark: SparkSession, path: str) -> bool:
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, p = _located(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
+def has_partitions(spark: SparkSession, path: str, column: str) -> bool:
+    """Whether the dataset at ``path`` has a folder for any value of ``column``."""
+    fs, p = _located(spark, f"{path}/{column}=*")
+    return bool(fs.globStatus(p))
+
+
+def without_scheme(spark: SparkSession, path: str) -> str:
+    """The absolute path within its file system."""
+    fs, p = _located(spark, path)
+    return fs.makeQualified(p).toUri().getPath()

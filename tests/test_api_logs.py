@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerspark.operators import api_logs
+from ledgerspark.sources import logfiles
 from ledgerspark.streaming import logs as stream_logs
 
 LINE = re.compile(r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}) ([A-Za-z]+): (.*)$")
@@ -55,6 +56,54 @@ def test_stream_index_equals_batch_index(spark, sf001):
     assert _as_dict(stream_logs.stream_index_logs_job(spark, sf001)) == batch
 
 
+@pytest.fixture
+def small_blocks(spark):
+    option = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(option)
+    spark.conf.set(option, "3000")
+    yield
+    spark.conf.set(option, before)
+
+
+def test_lines_of_split_files_are_numbered(spark, tmp_path, small_blocks):
+    """Made-up files, some of them cut into several blocks, with odd lines and names."""
+    texts = {
+        "a/login_01_02_2024.log": "".join(f"line {i}\n" for i in range(2000)),
+        "b c+d/é%20_1.log": "\n\n x \r\n\u2028\tlast",
+        "empty.log": "",
+        "b/one.log": "\n",
+        "b/long.log": "first\n" + "z" * 20_000 + "\nthird\n",
+    }
+    want = []
+    for name, text in texts.items():
+        path = tmp_path / "logs" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(text.encode())
+        lines = text.split("\n")
+        want += [(name, i, line) for i, line in enumerate(lines if lines[-1] else lines[:-1], 1)]
+    for folder in (f"{tmp_path}/logs", f"file://{tmp_path}/logs/"):
+        assert sorted(map(tuple, logfiles.read_lines(spark, folder).collect())) == sorted(want)
+    seen = []
+    args = (spark, f"{tmp_path}/logs", lambda rows, _: seen.extend(map(tuple, rows.collect())), str(tmp_path / "ckpt"))
+    stream_logs.stream_log_files(*args)
+    (tmp_path / "logs" / "late.log").write_bytes(b"x\ny")
+    stream_logs.stream_log_files(*args)
+    assert sorted(seen) == sorted([*want, ("late.log", 1, "x"), ("late.log", 2, "y")])
+
+
+def test_index_of_a_folder_equals_that_of_the_line_table(spark, sf0001, tmp_path):
+    table = pq.read_table(os.path.join(sf0001, "api_log_lines.parquet")).to_pylist()
+    for r in sorted(table, key=lambda r: (r["filePath"], r["lineNo"])):
+        path = tmp_path / "logs" / r["filePath"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        with path.open("ab") as f:
+            f.write(r["line"].encode() + b"\n")
+    want = _as_dict(api_logs.index_events(api_logs.read_table(spark, sf0001, "api_log_lines")))
+    assert _as_dict(api_logs.index_events(logfiles.read_lines(spark, str(tmp_path / "logs")))) == want
+    stream_logs.index_log_files(spark, str(tmp_path / "logs"), str(tmp_path / "index"), str(tmp_path / "ckpt"))
+    assert _as_dict(api_logs.read_index(spark, str(tmp_path / "index"))) == want
+
+
 def test_durations_of_odd_lines(spark):
     # Made-up log lines: a REPORT with and without a duration, a traceback line.
     rows = [
