@@ -25,8 +25,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ledgerspark import schemas
 from ledgerspark.operators import split
 from ledgerspark.plans.views import Warehouse
-from ledgerspark.session import new_work_dir
-from ledgerspark.sources import csvio, zones
+from ledgerspark.session import new_work_dir, stored
+from ledgerspark.sources import csvio, paths, zones
 
 # Every warehouse table in creation order; the first three are not loaded daily.
 ALL_TABLES = ("payment_type", "bank", "credithistory") + schemas.DAILY_TABLES
@@ -82,7 +82,7 @@ def export_split(wh: Warehouse, name: str, split_root: str) -> str:
 
 def read_split(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A split table read back from CSV by header name, with ``dt`` from the folder."""
-    df = csvio.read_csv_by_name(spark, path, split_columns(name), extra=("dt",))
+    df = csvio.read_csv_by_name(spark, path, split_columns(name), extra=("dt",), coded=True)
     return df.withColumn("dt", F.col("dt").cast("date"))
 
 
@@ -141,8 +141,10 @@ class WarehouseCatalog:
         """Replace the ``dt`` partitions present in ``df`` and empty those of
         ``days`` that have no rows in it; other days stay."""
         if days:
-            for day in zones.days_without_rows(df, days):
-                self.replace_day(name, self.spark.createDataFrame([], self.read(name).schema), day)
+            df = stored(df)
+            if empty := zones.days_without_rows(df, days):
+                partitions = ", ".join(f"PARTITION (dt = DATE '{day}')" for day in empty)
+                self.spark.sql(f"ALTER TABLE {self.table(name)} DROP IF EXISTS {partitions}")
         cols = self.read(name).columns
         missing = [c for c in cols if c not in df.columns]
         if missing == ["changeID"]:
@@ -181,12 +183,16 @@ def create_warehouse(spark: SparkSession, catalog: WarehouseCatalog, banks: Data
 def load_days(
     spark: SparkSession, catalog: WarehouseCatalog, wh: Warehouse, split_root: str, days: list[str] | None = None
 ) -> DataFrame:
-    """Export the six split tables of ``wh``, read them back by name and
-    replace their days; of ``days``, those without rows are emptied."""
+    """Export the six split tables of ``wh`` into a new folder below
+    ``split_root``, read them back by name and replace their days; of ``days``,
+    those without rows are emptied."""
+    split_root = os.path.join(split_root, uuid.uuid4().hex)
     for name in schemas.DAILY_TABLES:
-        rows = split_with_day(wh, name)
-        if not rows.isEmpty():
-            rows = zones.on_days(read_split(spark, export_split(wh, name, split_root), name), days)
+        path = export_split(wh, name, split_root)
+        if paths.has_partitions(spark, path, "dt"):
+            rows = zones.on_days(read_split(spark, path, name), days)
+        else:  # nothing landed, so there is no header to read
+            rows = spark.createDataFrame([], catalog.read(name).schema)
         catalog.replace_days(name, rows, days)
     return catalog.row_counts(schemas.DAILY_TABLES)
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerspark.session import stored
 from ledgerspark.sources import paths
 
 
@@ -29,10 +30,12 @@ def days_without_rows(df: DataFrame, days: Iterable[str]) -> list[str]:
 def overwrite_days(df: DataFrame, path: str, key: str | None = None, days: Iterable[str] | None = None) -> None:
     """Replace the ``dt`` partitions present in ``df`` and empty those of
     ``days`` that have no rows in it; other days stay."""
-    for day in days_without_rows(df, days or ()):
-        partition = f"{path}/dt={day}"
-        if paths.exists(df.sparkSession, partition):
-            df.drop("dt").limit(0).write.mode("overwrite").parquet(partition)
+    if days:
+        df = stored(df)
+        for day in days_without_rows(df, days):
+            partition = f"{path}/dt={day}"
+            if paths.exists(df.sparkSession, partition):
+                df.drop("dt").limit(0).write.mode("overwrite").parquet(partition)
     out = _ordered(df, key)
     (
         out.write.mode("overwrite")

@@ -6,6 +6,7 @@ from ledgerspark import schemas
 from ledgerspark.plans import warehouse as W
 from ledgerspark.plans.views import Warehouse
 from ledgerspark.session import new_work_dir
+from ledgerspark.sources import csvio
 
 
 def _same(a, b):
@@ -64,3 +65,19 @@ def test_quality_gate_stores_the_counts_and_fails_on_an_empty_table(spark, tmp_p
     assert {r.table_name: r.passed for r in spark.read.parquet(str(tmp_path / "counts")).collect()} == {
         "loan": True, "accountinfo": False,
     }
+
+
+def test_odd_text_survives_csv_that_many_tasks_share(spark, tmp_path):
+    """Made-up text with line breaks, backslashes, quotes and marks that look coded."""
+    texts = ["a\nb", "\r\n", "\\n", "\\\\n", "\\", "\\N", "", None, ' "x", \n y\\', "é\u2028z", "\\\n\\r"]
+    rows = spark.createDataFrame([(i, texts[i % len(texts)]) for i in range(6000)], "id int, text string").coalesce(1)
+    csvio.export_csv(rows, str(tmp_path / "out"), partition_by=None)
+    option = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(option)
+    spark.conf.set(option, "10000")
+    try:
+        back = csvio.read_csv_by_name(spark, str(tmp_path / "out"), rows.schema, extra=(), coded=True)
+        assert back.rdd.getNumPartitions() > 3
+        assert sorted((r.id, r.text) for r in back.collect()) == [(i, texts[i % len(texts)]) for i in range(6000)]
+    finally:
+        spark.conf.set(option, before)
