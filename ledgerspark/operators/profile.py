@@ -10,16 +10,14 @@ partial aggregates.  Nothing collects the values of a group into one task:
 * exact quartiles are found by distributed selection (``exact_ranks``):
   equal-width bin counts narrow each wanted rank to a value range until the
   range is small, and only that range is sorted;
-* kernel densities evaluate the 200-point grid inside each task and add the
-  grids up as vectors, so only one vector per group and task is shuffled.
+* kernel densities sum up values in narrow bins by their powers, and only the
+  bins meet the points of the curve.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +30,7 @@ CATEGORIES = ("isFraud", "type", "method")
 SPREAD = ("amount", "surplus")
 CROSSTAB_FEATURES = ("method", "type", "year", "month", "day", "hour")
 LABEL = "isFraud"
+DENSITY_ORDER = 8
 TEST_SHARE_TENTHS = 3  # 30% of each label is held out
 
 
@@ -284,26 +283,48 @@ def histograms(split_df: DataFrame, columns=SPREAD, bins: int = 15) -> DataFrame
     )
 
 
+def _hermite(order: int) -> list[list[int]]:
+    """Coefficients of the polynomials He_0 to He_order, lowest power first."""
+    rows = [[1], [0, 1]]
+    for k in range(1, order):
+        before = rows[-2] + [0, 0]
+        rows.append([a - k * b for a, b in zip([0, *rows[-1]], before)])
+    return rows[: order + 1]
+
+
 def density_curves(split_df: DataFrame, columns=SPREAD, points: int = 200) -> DataFrame:
-    """Gaussian KDE with Scott's bandwidth s n^(-1/5) on ``points`` grid points."""
+    """Gaussian KDE with Scott's bandwidth s n^(-1/5) on ``points`` grid points.
+
+    Values are summed up in bins a quarter of the bandwidth wide, as the powers of
+    their distance to the bin's middle.  These give the kernels of all values of
+    a bin at any point by a series, which ``DENSITY_ORDER`` terms leave less than
+    1e-10 of a kernel's peak short.  The work per value does not depend on the
+    number of points, and there are few bins however many values."""
     long = long_numeric(split_df, columns)
     rng = _ranges(long).withColumn(
         "h", F.when((F.col("n") >= 2) & (F.col("s") > 0), F.col("s") * F.pow(F.col("n"), F.lit(-0.2)))
     )
-    j = long.join(F.broadcast(rng.select("split", "column", "lo", "hi", "h")), ["split", "column"]).where(
-        F.col("h").isNotNull()
-    )
+    # One row per split and column: a bounded broadcast.
+    j = long.join(F.broadcast(rng.select("split", "column", "lo", "h")), ["split", "column"]).where("h IS NOT NULL")
+    place = (F.col("value") - F.col("lo")) / F.col("h")
+    binned = j.select("split", "column", place.alias("at"), F.floor(place * 4).alias("bin"))
+    off = F.col("at") - (F.col("bin") + 0.5) / 4
+    bins = binned.groupBy("split", "column", "bin").agg(*[F.sum(F.pow(off, F.lit(k))).alias(f"m{k}") for k in range(DENSITY_ORDER + 1)])
+    shapes = _hermite(DENSITY_ORDER)
+    series = [
+        sum((F.col(f"m{k}") * (shapes[k][i] / math.factorial(k)) for k in range(i, DENSITY_ORDER + 1)), F.lit(0.0))
+        for i in range(DENSITY_ORDER + 1)
+    ]
+    bins = bins.select("split", "column", "bin", *[c.alias(f"c{i}") for i, c in enumerate(series)])
+
     step = (F.col("hi") - F.col("lo")) / F.lit(points - 1)
-    kernel = F.expr(
-        f"transform(sequence(0, {points - 1}), i -> exp(-pow((lo + i * ((hi - lo) / {points - 1}) - value) / h, 2) / 2))"
-    )
-    # Whole grids are added up as vectors, so a value never becomes 200 rows.
-    sums = (
-        j.groupBy("split", "column")
-        .agg(Summarizer.sum(array_to_vector(kernel)).alias("ks"))
-        .select("split", "column", F.posexplode(vector_to_array("ks")).alias("i", "ks"))
-    )
     grid = rng.select("split", "column", "n", "lo", "hi", "h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
+    away = F.col("i") * step / F.col("h") - (F.col("bin") + 0.5) / 4
+    near = grid.join(bins, ["split", "column"]).withColumn("a", away)
+    curve = F.lit(0.0)
+    for i in reversed(range(DENSITY_ORDER + 1)):
+        curve = curve * F.col("a") + F.col(f"c{i}")
+    sums = near.groupBy("split", "column", "i").agg(F.sum(F.exp(-F.col("a") * F.col("a") / 2) * curve).alias("ks"))
     out = grid.join(sums, ["split", "column", "i"], "left")
     return out.select(
         "split",
@@ -312,7 +333,7 @@ def density_curves(split_df: DataFrame, columns=SPREAD, points: int = 200) -> Da
         (F.col("lo") + F.col("i") * step).alias("x"),
         F.when(
             F.col("h").isNotNull(),
-            F.col("ks") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi))),
+            F.greatest("ks", F.lit(0.0)) / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi))),
         ).alias("density"),
     )
 
