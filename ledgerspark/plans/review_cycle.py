@@ -72,8 +72,8 @@ def review_round(spark: SparkSession, root: str, store: LoanHistoryStore, queue_
         decisions = read_table(spark, root, "loan_decisions")
     captured = captured_decisions(queued, decisions, last_id + 1)
     fresh = store.add_changes(captured)
-    store.rebuild(changes.daily_loan_changes(fresh.drop("change_day")).select("loanID"))
-    return fresh.drop("change_day")
+    store.rebuild(changes.daily_loan_changes(fresh).select("loanID"))
+    return fresh
 
 
 def loan_review_cycle_job(spark: SparkSession, root: str) -> DataFrame:
