@@ -31,3 +31,15 @@ def without_scheme(spark: SparkSession, path: str) -> str:
     """The absolute path within its file system."""
     fs, p = _located(spark, path)
     return fs.makeQualified(p).toUri().getPath()
+
+
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it doesn't exist."""
+    fs, p = _located(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written itself."""
+    fs, p = _located(spark, path)
+    fs.delete(p, True)
