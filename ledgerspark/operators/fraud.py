@@ -59,14 +59,15 @@ FEATURE_COUNT = len(NUMBERS) + len(METHODS) + len(PURPOSE_IDS)
 MODEL_KINDS = ("decision_tree", "random_forest", "boosted_trees")
 
 
-def _classifier(kind: str, seed: int = 0):
-    common = dict(featuresCol="_vector", labelCol=LABEL, predictionCol="_raw_prediction", seed=seed)
+def classifier(kind: str, seed: int = 0, **settings):
+    """An unfitted classifier; ``settings`` replace its MLlib parameters."""
+    common = dict(featuresCol="_vector", labelCol=LABEL, predictionCol="_raw_prediction", maxBins=64, seed=seed)
     if kind == "decision_tree":
-        return DecisionTreeClassifier(impurity="gini", maxDepth=5, maxBins=64, minInstancesPerNode=5, **common)
+        return DecisionTreeClassifier(**common | dict(impurity="gini", maxDepth=5, minInstancesPerNode=5) | settings)
     if kind == "random_forest":
-        return RandomForestClassifier(impurity="gini", numTrees=100, maxDepth=10, maxBins=64, **common)
+        return RandomForestClassifier(**common | dict(impurity="gini", numTrees=100, maxDepth=10) | settings)
     if kind == "boosted_trees":
-        return GBTClassifier(lossType="logistic", maxIter=100, maxDepth=6, stepSize=0.3, maxBins=64, **common)
+        return GBTClassifier(**common | dict(lossType="logistic", maxIter=100, maxDepth=6, stepSize=0.3) | settings)
     raise ValueError(f"unknown model kind {kind!r}")
 
 
@@ -123,25 +124,44 @@ def model_inputs(model: PipelineModel) -> list[str]:
     return [*NUMBERS, *(indicator_name(c, v) for c, own in values for v in own)]
 
 
-def fit_fraud_model(train: DataFrame, kind: str = "decision_tree", seed: int = 0) -> PipelineModel:
-    """Fit encoder, scaler and classifier on the training rows only.
+def _complete(rows: DataFrame) -> DataFrame:
+    return rows.where(" AND ".join(f"{c} IS NOT NULL" for c in NUMBERS))
 
-    Rows with a NULL numeric input are left out of the statistics' rows and
-    of fitting; an unseen or NULL category encodes as all zeros."""
-    complete = train.where(" AND ".join(f"{c} IS NOT NULL" for c in NUMBERS))
+
+def fit_preparation(train: DataFrame) -> PipelineModel:
+    """The stages up to ``vector``, fitted on the training rows only.
+
+    Rows with a NULL numeric input are left out of the statistics; an unseen or
+    NULL category encodes as all zeros."""
+    complete = _complete(train)
     numbers = list(NUMBERS)
     indexed, flags = [f"_index_{c}" for c in CATEGORICAL], [f"_flags_{c}" for c in CATEGORICAL]
-    pipeline = Pipeline(stages=[
+    return Pipeline(stages=[
         StringIndexer(inputCols=list(CATEGORICAL), outputCols=indexed, handleInvalid="keep", stringOrderType="alphabetAsc"),
         _scaler(numbers, _train_stats(complete, numbers)),
         OneHotEncoder(inputCols=indexed, outputCols=flags),  # drops the last index, that of unknown values
         VectorAssembler(inputCols=flags, outputCol="_flags"),
         StandardScaler(inputCol="_flags", outputCol="_indicators", withMean=True),
         VectorAssembler(inputCols=["z:" + n for n in numbers] + ["_indicators"], outputCol="_vector", handleInvalid="keep"),
-        _classifier(kind, seed),
-        SQLTransformer(statement=FINISH_SQL),
-    ])
-    return pipeline.fit(complete.withColumn(LABEL, F.col(LABEL).cast("double")))
+    ]).fit(complete)
+
+
+def labelled_vectors(preparation: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Label and vector of the rows without a NULL numeric input, as classifiers take them."""
+    return preparation.transform(_complete(rows)).select(F.col(LABEL).cast("double").alias(LABEL), "_vector")
+
+
+def fit_on_vectors(preparation: PipelineModel, vectors: DataFrame, kind: str, seed: int = 0, **settings) -> PipelineModel:
+    """The whole model: a classifier fitted on ``labelled_vectors``, behind their preparation."""
+    fitted = classifier(kind, seed, **settings).fit(vectors)
+    return PipelineModel([*preparation.stages, fitted, SQLTransformer(statement=FINISH_SQL)])
+
+
+def fit_fraud_model(train: DataFrame, kind: str = "decision_tree", seed: int = 0, **settings) -> PipelineModel:
+    """Fit encoder, scaler and classifier on the training rows only, leaving
+    out rows with a NULL numeric input."""
+    preparation = fit_preparation(train)
+    return fit_on_vectors(preparation, labelled_vectors(preparation, train), kind, seed, **settings)
 
 
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -322,18 +342,18 @@ def stand_in_prediction(df: DataFrame) -> DataFrame:
 # Jobs.
 
 
-def _test_rows(split_df: DataFrame) -> DataFrame:
+def test_rows(split_df: DataFrame) -> DataFrame:
     return split_df.where(F.col("split") == "test").select(*TRAINING_COLUMNS)
 
 
-def _train_rows(split_df: DataFrame) -> DataFrame:
+def train_rows(split_df: DataFrame) -> DataFrame:
     return split_df.where(F.col("split") == "train").select(*TRAINING_COLUMNS)
 
 
 def _fit_and_predict(spark: SparkSession, root: str, kind: str) -> DataFrame:
     split_df = profile.stored_split(spark, root)
-    model = fit_fraud_model(_train_rows(split_df), kind)
-    return predict(model, _test_rows(split_df))
+    model = fit_fraud_model(train_rows(split_df), kind)
+    return predict(model, test_rows(split_df))
 
 
 def train_decision_tree_job(spark: SparkSession, root: str) -> DataFrame:
@@ -367,10 +387,10 @@ def model_roundtrip_job(spark: SparkSession, root: str) -> DataFrame:
     """Save the fitted scaler and tree as one artefact, load it back in a new
     session, and predict the test split with both."""
     split_df = profile.stored_split(spark, root)
-    model = fit_fraud_model(_train_rows(split_df), "decision_tree")
+    model = fit_fraud_model(train_rows(split_df), "decision_tree")
     path = os.path.join(new_work_dir(spark, "fraud-model"), "model")
     save_model(model, path)
-    before = model.transform(_test_rows(split_df)).select(*TRAINING_COLUMNS, F.col("prediction").alias("prediction_before"))
+    before = model.transform(test_rows(split_df)).select(*TRAINING_COLUMNS, F.col("prediction").alias("prediction_before"))
     before.write.parquet(f"{path}-predictions")
     other = spark.newSession()
     use_utc(other)
@@ -383,7 +403,7 @@ def model_roundtrip_job(spark: SparkSession, root: str) -> DataFrame:
 
 def served_model(spark: SparkSession, root: str) -> PipelineModel:
     """The served fraud model: the decision tree fitted on the training split."""
-    return fit_fraud_model(_train_rows(profile.stored_split(spark, root)), "decision_tree")
+    return fit_fraud_model(train_rows(profile.stored_split(spark, root)), "decision_tree")
 
 
 def fraud_features_job(spark: SparkSession, root: str) -> DataFrame:
@@ -420,15 +440,18 @@ def train_fraud_models_job(spark: SparkSession, root: str) -> DataFrame:
     }
     for name, table in profiles.items():
         table.coalesce(1).write.parquet(os.path.join(work, "profiles", name))
-    train, test = _train_rows(split_df), _test_rows(split_df)
+    train, test = train_rows(split_df), test_rows(split_df)
+    preparation = fit_preparation(train)
+    vectors = labelled_vectors(preparation, train).persist()
     results = []
     for kind in MODEL_KINDS:
-        model = fit_fraud_model(train, kind)
+        model = fit_on_vectors(preparation, vectors, kind)
         if kind == "decision_tree":
             save_model(model, os.path.join(work, "served_model"))
         for split_name, rows in (("train", train), ("test", test)):
             m = binary_metrics(predict(model, rows)).first()
             results.append((kind, split_name, m["accuracy"], m["precision"], m["recall"], m["f1"]))
+    vectors.unpersist()
     return spark.createDataFrame(
         results, "model string, split string, accuracy double, precision double, recall double, f1 double"
     )

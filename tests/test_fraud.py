@@ -16,7 +16,7 @@ def split_df(spark, sf001):
 
 @pytest.fixture(scope="module")
 def tree(split_df):
-    return fraud.fit_fraud_model(fraud._train_rows(split_df), "decision_tree")
+    return fraud.fit_fraud_model(fraud.train_rows(split_df), "decision_tree")
 
 
 def _brute_report(rows):
@@ -72,7 +72,7 @@ def test_confusion_matrix_of_the_rule_baseline(spark, sf001, split_df):
 
 
 def test_tree_predicts_every_test_row_and_nulls_stay_null(split_df, tree):
-    test = fraud._test_rows(split_df)
+    test = fraud.test_rows(split_df)
     out = fraud.predict(tree, test).toPandas()
     assert len(out) == test.count()
     missing = out[out["amount"].isna()]
@@ -81,7 +81,7 @@ def test_tree_predicts_every_test_row_and_nulls_stay_null(split_df, tree):
 
 
 def test_scaler_uses_train_statistics_only(split_df, tree):
-    train = fraud._train_rows(split_df).where("amount IS NOT NULL").toPandas()
+    train = fraud.train_rows(split_df).where("amount IS NOT NULL").toPandas()
     scale_sql = tree.stages[1].getStatement()
     mean = train["amount"].mean()
     assert repr(float(mean))[:8] in scale_sql
@@ -121,7 +121,7 @@ def test_scoring_by_feature_name_matches_the_raw_pipeline(spark, sf001, split_df
     rows that carry only methods and purposes the vector knows."""
     names = fraud.purpose_names(fraud.Warehouse(spark, sf001).purposes)
     by_name = {v: k for k, v in names.items()}
-    test = fraud._test_rows(split_df).where(F.col("method").isin(*fraud.METHODS))
+    test = fraud.test_rows(split_df).where(F.col("method").isin(*fraud.METHODS))
     test = test.withColumn("_id", F.monotonically_increasing_id()).checkpoint()
     type_id = F.create_map(*[x for n, i in by_name.items() for x in (F.lit(n), F.lit(i))])[F.col("type")]
     # The training rows carry date parts, some of impossible dates, so the
