@@ -13,9 +13,8 @@ checkpointed, since such copies would keep the erased values.
 from __future__ import annotations
 
 import os
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,20 +46,30 @@ def _numbers_in(texts: DataFrame, columns: list[str], accounts: DataFrame) -> Da
     return found.select("_text", F.concat(F.lit(f"(?<!{WORD})(?:"), either, F.lit(f")(?!{WORD})")).alias("numbers"))
 
 
+def _text_columns(df: DataFrame) -> list[str]:
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+
+
 def mask_accounts(df: DataFrame, accounts: DataFrame) -> DataFrame:
     """``df`` with each account number in its text columns masked, unless a letter or
-    digit touches it, and ``masked``: whether the row changed."""
-    columns = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    digit touches it."""
+    columns = _text_columns(df)
     texts = df.withColumn("_text", F.xxhash64(*columns))
     j = texts.join(_numbers_in(texts, columns, accounts), "_text", "left")
 
     def clean(c: str) -> Column:
         return F.when(F.col("numbers").isNull(), F.col(c)).otherwise(F.regexp_replace(c, F.col("numbers"), F.lit(MASK)))
 
-    # Cleaned once beside the originals, then compared with them.
-    cleaned = j.withColumns({f"_clean_{c}": clean(c) for c in columns})
-    changed = reduce(Column.__or__, (~F.col(c).eqNullSafe(F.col(f"_clean_{c}")) for c in columns))
-    return cleaned.select(*(F.col(f"_clean_{c}").alias(c) if c in columns else c for c in df.columns), changed.alias("masked"))
+    return j.select(*(clean(c).alias(c) if c in columns else c for c in df.columns))
+
+
+def _masked_rows(before: DataFrame, after: DataFrame) -> int:
+    """The rows of ``before`` whose texts were masked: no row of ``after`` has such
+    texts any more.  Only hashes of the texts are compared, equal ones as one."""
+    columns = _text_columns(before)
+    texts = [F.xxhash64(*columns).alias("a"), F.hash(*columns).alias("b")]
+    gone = before.groupBy(*texts).count().join(after.select(*texts).distinct(), ["a", "b"], "left_anti")
+    return gone.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
 
 
 def erase_customers(tables: dict[str, DataFrame], citizens: DataFrame, out: str) -> DataFrame:
@@ -71,15 +80,16 @@ def erase_customers(tables: dict[str, DataFrame], citizens: DataFrame, out: str)
     hold them too.  Point readers at ``out`` and then drop the old files."""
     people, feed = _keys(citizens), tables["account_feed"]
     accounts = _keys(feed.join(people, text.strip("citizenID") == F.col("key"), "left_semi").select("accountPayID"))
-    counts = []
+    spark, counts = feed.sparkSession, []
     for name, df in tables.items():
         if name in OWNED:
             erased = people if OWNED[name] == "citizenID" else accounts
-            left = df.join(erased, text.strip(OWNED[name]) == F.col("key"), "left_anti").withColumn("masked", F.lit(False))
+            left = df.join(erased, text.strip(OWNED[name]) == F.col("key"), "left_anti")
         else:
             left = mask_accounts(df, accounts)
-        seen = Observation()  # counts the rows while they are written
-        counted = left.observe(seen, F.count(F.lit(1)).alias("rows"), F.count_if("masked").alias("masked"))
-        counted.drop("masked").write.parquet(os.path.join(out, f"{name}.parquet"))
-        counts.append((name, df.count() - seen.get["rows"], seen.get["masked"], seen.get["rows"]))
-    return feed.sparkSession.createDataFrame(counts, "dataset string, deleted bigint, masked bigint, remaining bigint")
+        path = os.path.join(out, f"{name}.parquet")
+        left.write.parquet(path)
+        stored = spark.read.parquet(path)
+        remaining = stored.count()
+        counts.append((name, df.count() - remaining, 0 if name in OWNED else _masked_rows(df, stored), remaining))
+    return spark.createDataFrame(counts, "dataset string, deleted bigint, masked bigint, remaining bigint")

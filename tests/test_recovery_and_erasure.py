@@ -3,6 +3,10 @@
 import datetime
 import json
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
+
 from ledgerspark import schemas
 from ledgerspark.plans import erasure, recovery
 from ledgerspark.sources.landing import land, read_raw
@@ -64,3 +68,6 @@ def test_erased_customers_leave_no_trace(spark, tmp_path):
     assert clean["transfer_messages"].where("msgOffset = 1").first().value == '{"from": "erased", "broken'
     again = erasure.erase_customers(clean, asked, str(tmp_path / "b")).collect()
     assert all(r.deleted == r.masked == 0 and r.remaining == got[r.dataset][2] for r in again)
+    # Models keep their session, which Spark can't send to tasks once it has observed metrics.
+    rows = spark.range(40).select((F.col("id") % 2).cast("double").alias("label"), array_to_vector(F.array(F.col("id") % 2 * 1.0)).alias("features"))
+    assert LogisticRegression().fit(rows).transform(rows).where("prediction = label").count() == 40
