@@ -21,7 +21,7 @@ from ledgerspark.operators import fraud, profile
 from ledgerspark.session import new_work_dir, use_utc
 
 FOLDS = 5
-AT_ONCE = 6  # candidates fitted at the same time
+AT_ONCE = 2  # candidates fitted at the same time; the driver holds the trees of each while they grow
 
 # Model kinds with the MLlib parameters to compare.
 CANDIDATES = (
