@@ -8,7 +8,8 @@ every later transfer of their receivers, the latest of them that came before it.
 That lookup never pairs an account's incoming with its outgoing transfers.  Accounts
 are cut into hours: within an hour one ordered pass finds the latest receipt, and
 of each earlier hour only the last receipt counts.  So the busiest account is spread
-over as many tasks as it has active hours.
+over as many tasks as it has active hours.  Steps are joined by merging, never by
+broadcast: each would send its transfers through the driver.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ def _latest_receipts(sent: DataFrame, received: DataFrame, within: int) -> DataF
     )
     known = receipts.unionByName(carried)
     out = sent.withColumns({"account": F.col("sender"), "hour": F.floor(F.col("time") / HOUR)})
-    out = out.join(known.select("account", "hour"), ["account", "hour"], "left_semi")
+    out = out.join(known.select("account", "hour").hint("merge"), ["account", "hour"], "left_semi")
     events = out.select("account", "hour", "time", F.lit(0).alias("kind"), F.struct(*sent.columns).alias("sent")).unionByName(
         known.select("account", "hour", F.col("brought.time").alias("time"), F.lit(1).alias("kind"), "brought"), allowMissingColumns=True
     )
@@ -55,6 +56,11 @@ def _latest_receipts(sent: DataFrame, received: DataFrame, within: int) -> DataF
     return found.where(F.col("time") - F.col("brought.time") <= within).select("sent.*", "brought")
 
 
+def _next_step(others: DataFrame, last: DataFrame, known: DataFrame, within: int) -> DataFrame:
+    """Those of ``others`` that pass on money of the step ``last`` and are not ``known`` yet."""
+    return _latest_receipts(others, last, within).join(known.select("transID").hint("merge"), "transID", "left_anti")
+
+
 def trace_money(transfers: DataFrame, alert: Column, work: str, within: int = WITHIN) -> DataFrame:
     """``transID``, ``hops``, ``from_transID`` of every transfer for which ``alert``
     holds (0 hops) or that passes such money on.
@@ -79,9 +85,8 @@ def trace_money(transfers: DataFrame, alert: Column, work: str, within: int = WI
     last, hops = store(all_transfers.where("alert").withColumn("from_transID", F.lit(None).cast("bigint")), 0), 0
     while not last.isEmpty():
         hops += 1
-        known = spark.read.schema(REACHED).parquet(reached).where("hops > 0").select("transID")
-        found = _latest_receipts(others, last, within).join(known, "transID", "left_anti")
-        last = store(found.withColumn("from_transID", F.col("brought.transID")), hops)
+        known = spark.read.schema(REACHED).parquet(reached).where("hops > 0")
+        last = store(_next_step(others, last, known, within).withColumn("from_transID", F.col("brought.transID")), hops)
     return spark.read.schema(REACHED).parquet(reached).select("transID", "hops", "from_transID")
 
 

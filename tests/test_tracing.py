@@ -5,6 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from ledgerspark.operators import tracing
 from ledgerspark.operators.tracing import trace_money
 
 FIELDS = "transID bigint, fromBankAccount string, toBankAccount string, createDate timestamp_ntz, bad boolean"
@@ -50,3 +51,11 @@ def test_window_ends_after_a_day_and_excludes_the_same_second(spark, tmp_path):
     rows = [(1, "x", "a", at(0), True), (2, "a", "b", at(0), False), (3, "a", "c", at(86_400), False), (4, "a", "d", at(86_401), False)]
     assert _traced(spark, rows, tmp_path / "w") == {1: (0, None), 3: (1, 1)}
     assert _traced(spark, rows[1:], tmp_path / "none") == {}
+
+
+def test_steps_send_no_transfers_through_the_driver(spark):
+    others = spark.createDataFrame([(2, "a", "b", 10)], "transID bigint, sender string, receiver string, time bigint")
+    last = spark.createDataFrame([(1, "a", 5, None, 0)], tracing.REACHED)
+    step = tracing._next_step(others, last, last, tracing.WITHIN)
+    assert [(r.transID, r.brought.transID) for r in step.collect()] == [(2, 1)]
+    assert "Broadcast" not in step._jdf.queryExecution().executedPlan().toString()
