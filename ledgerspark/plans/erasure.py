@@ -24,6 +24,7 @@ OWNED = {"account_feed": "citizenID", "credit_history": "citizenID", "loan_feed"
 SHARED = ("transaction_feed", "change_log", "transfer_messages", "api_log_lines")
 MASK = "erased"
 WORD = r"[\p{L}\p{N}]"
+BROADCAST_KEYS = 1_000_000  # account numbers up to which every task gets them all
 
 
 def _keys(values: DataFrame) -> DataFrame:
@@ -31,6 +32,12 @@ def _keys(values: DataFrame) -> DataFrame:
     return values.toDF("key").select(text.strip("key").alias("key")).where("key != ''").distinct()
 
 
+def _sent_to_tasks(keys: DataFrame) -> DataFrame:
+    """``keys`` marked for broadcast if there are few, so that the words of all texts,
+    which are many times the texts themselves, are looked up where they are read."""
+    return F.broadcast(keys) if keys.limit(BROADCAST_KEYS + 1).count() <= BROADCAST_KEYS else keys
+
+
 def _numbers_in(texts: DataFrame, columns: list[str], accounts: DataFrame) -> DataFrame:
     """``_text``, the hash of a row's texts, and ``numbers``, a pattern of the accounts
     that they may mention.  A hash shared by chance only adds alternatives to a pattern."""
@@ -79,7 +86,7 @@ def erase_customers(tables: dict[str, DataFrame], citizens: DataFrame, out: str)
     Their accounts are those of all their rows in the account feed, also if others
     hold them too.  Point readers at ``out`` and then drop the old files."""
     people, feed = _keys(citizens), tables["account_feed"]
-    accounts = _keys(feed.join(people, text.strip("citizenID") == F.col("key"), "left_semi").select("accountPayID"))
+    accounts = _sent_to_tasks(_keys(feed.join(people, text.strip("citizenID") == F.col("key"), "left_semi").select("accountPayID")))
     spark, counts = feed.sparkSession, []
     for name, df in tables.items():
         if name in OWNED:

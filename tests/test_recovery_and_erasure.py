@@ -71,3 +71,15 @@ def test_erased_customers_leave_no_trace(spark, tmp_path):
     # Models keep their session, which Spark can't send to tasks once it has observed metrics.
     rows = spark.range(40).select((F.col("id") % 2).cast("double").alias("label"), array_to_vector(F.array(F.col("id") % 2 * 1.0)).alias("features"))
     assert LogisticRegression().fit(rows).transform(rows).where("prediction = label").count() == 40
+
+
+def test_words_of_texts_are_looked_up_where_they_are_read(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(threshold, "-1")  # as if the accounts came from a large feed
+    try:
+        accounts = erasure._sent_to_tasks(spark.createDataFrame([("001",)], "key string"))
+        masked = erasure.mask_accounts(spark.createDataFrame([("to 001",), ("to 0011",)], "note string"), accounts)
+        assert sorted(r.note for r in masked.collect()) == ["to 0011", "to erased"]
+        assert "BroadcastHashJoin" in masked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset(threshold)
