@@ -65,7 +65,8 @@ def classifier(kind: str, seed: int = 0, **settings):
     if kind == "decision_tree":
         return DecisionTreeClassifier(**common | dict(impurity="gini", maxDepth=5, minInstancesPerNode=5) | settings)
     if kind == "random_forest":
-        return RandomForestClassifier(**common | dict(impurity="gini", numTrees=100, maxDepth=10) | settings)
+        # Remembering each row's node in every tree saves walking down all trees again for each level.
+        return RandomForestClassifier(**common | dict(impurity="gini", numTrees=100, maxDepth=10, cacheNodeIds=True) | settings)
     if kind == "boosted_trees":
         return GBTClassifier(**common | dict(lossType="logistic", maxIter=100, maxDepth=6, stepSize=0.3) | settings)
     raise ValueError(f"unknown model kind {kind!r}")

@@ -3,11 +3,13 @@
 The train rows are dealt to folds by a hash of their values, so copies of a row
 never stand on both sides.  Each fold is scored by models whose encoder, scaler
 and classifier have seen only the other folds.  A fold's vectors are prepared
-once for all candidates, which are then fitted side by side.
+once for all candidates, which are then fitted side by side.  Large train splits are
+first dealt to equal partitions, since each level of a tree waits for the largest.
 """
 
 from __future__ import annotations
 
+import math
 import os
 from multiprocessing.pool import ThreadPool
 
@@ -18,9 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import fraud, profile
-from ledgerspark.session import new_work_dir, use_utc
+from ledgerspark.session import new_work_dir, stored, use_utc
 
 FOLDS = 5
+TASK_ROWS = 500_000  # most rows of the train split in a partition
+FEW_ROWS = 50_000  # so few are not dealt anew, which would take longer than it saves
 AT_ONCE = 2  # candidates fitted at the same time; the driver holds the trees of each while they grow
 
 # Model kinds with the MLlib parameters to compare.
@@ -36,6 +40,17 @@ CANDIDATES = (
 SCORES = "model string, setting string, cv_auc double, test_auc double, chosen boolean"
 
 
+def dealt_evenly(rows: DataFrame, few: int = FEW_ROWS) -> DataFrame:
+    """The rows, stored in partitions of equal size, as many for each core.
+
+    They are sorted within partitions, since forests draw their samples in row order."""
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    if count <= few:
+        return rows
+    partitions = cores * math.ceil(count / (cores * TASK_ROWS))
+    return stored(rows.repartition(partitions).sortWithinPartitions(*rows.columns))
+
+
 def with_fold(train: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Add ``fold``, 0 to ``folds - 1``, the same for equal rows."""
     return train.withColumn("fold", F.pmod(F.xxhash64(*train.columns), F.lit(folds)).cast("int"))
@@ -81,6 +96,7 @@ def tune_fraud_model(train: DataFrame, test: DataFrame, folder: str, candidates=
     The test rows only measure the chosen model.  Of equal candidates, the
     first is chosen."""
     spark = train.sparkSession
+    train = dealt_evenly(train)
     means = cross_validate(train, candidates)
     best = max(range(len(candidates)), key=lambda i: -1.0 if means[i] is None else means[i])
     kind, settings = candidates[best]

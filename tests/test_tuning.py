@@ -38,6 +38,25 @@ def test_folds_hold_every_row_once_and_keep_copies_together(rows):
     assert dealt.groupBy(*rows.columns).agg(F.countDistinct("fold").alias("n")).where("n > 1").isEmpty()
 
 
+def test_large_splits_are_dealt_to_equal_partitions(spark, rows):
+    uneven = rows.coalesce(1)
+    got = tuning.dealt_evenly(uneven, few=100)
+    sizes = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) - min(sizes) <= len(sizes)
+    assert got.exceptAll(rows).isEmpty() and got.count() == rows.count()
+    assert got.collect() == tuning.dealt_evenly(uneven, few=100).collect()
+    assert tuning.dealt_evenly(uneven) is uneven
+
+
+def test_forests_remember_nodes_and_stay_the_same(rows):
+    vectors = fraud.labelled_vectors(fraud.fit_preparation(rows), rows).persist()
+    forest = fraud.classifier("random_forest", numTrees=5, maxDepth=6)
+    assert forest.getCacheNodeIds()
+    trees = [[t.toDebugString.split("\n", 1)[1] for t in f.fit(vectors).trees] for f in (forest, forest.copy().setCacheNodeIds(False))]
+    vectors.unpersist()
+    assert trees[0] == trees[1]
+
+
 def test_areas_match_models_fitted_fold_by_fold(rows):
     got = tuning.cross_validate(rows, CANDIDATES[1:2], folds=3)
     dealt, areas = tuning.with_fold(rows, 3), []
